@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimspark.session import shared_dir
+from claimspark.session import checkpoint
 
 # Largest number of target rows that is broadcast to pick the middle values;
 # beyond it the pick is a shuffled join.
@@ -39,16 +39,13 @@ def exact_median(df: DataFrame, keys: list[str], value: str | Column, name: str
 
     Returns one row per group with at least one non-NULL value: keys and ``name``.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     val = F.col(value) if isinstance(value, str) else value
     base = df.select(*[F.col(k) for k in keys], val.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
-    indexed = (
+    indexed = checkpoint(
         base.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     pid = F.shiftrightunsigned(F.col("_pos"), _PID_SHIFT)
     blocks = indexed.groupBy(*keys, pid.alias("_pid")).agg(

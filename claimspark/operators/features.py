@@ -69,7 +69,8 @@ MART_COLUMNS = PROVIDER_KEYS + [
 
 def provider_statistics(staged: DataFrame) -> DataFrame:
     """Provider-year statistics, plus payment_sum and payment_rows, the exact partials
-    from which NPI-level means are re-aggregated."""
+    from which NPI-level means are re-aggregated, and total_allowed_amount
+    (services x allowed amount), which ranks providers within their peers."""
     services = F.col("total_services")
     payment = F.col("avg_medicare_payment")
     stats = staged.groupBy(*PROVIDER_KEYS).agg(
@@ -86,6 +87,7 @@ def provider_statistics(staged: DataFrame) -> DataFrame:
         F.sum(services * payment).alias("_cost"),
         F.sum(payment).cast("decimal(38,2)").alias("payment_sum"),
         F.count(payment).alias("payment_rows"),
+        F.sum(services * F.col("avg_medicare_allowed_amount")).cast("decimal(38,2)").alias("total_allowed_amount"),
     )
     return stats.select(
         *PROVIDER_KEYS,
@@ -103,6 +105,7 @@ def provider_statistics(staged: DataFrame) -> DataFrame:
         safe_ratio(F.col("_cost"), F.col("total_beneficiaries")).alias("cost_per_beneficiary"),
         "payment_sum",
         "payment_rows",
+        "total_allowed_amount",
     )
 
 
@@ -179,13 +182,26 @@ def provider_yoy(stats: DataFrame) -> DataFrame:
     )
 
 
-def feature_mart(stats: DataFrame, benchmarks: DataFrame, as_of: datetime = AS_OF, k: float = OUTLIER_K) -> DataFrame:
+def feature_mart(
+    stats: DataFrame, benchmarks: DataFrame, as_of: datetime = AS_OF, k: float = OUTLIER_K, extended: bool = False
+) -> DataFrame:
     """The feature mart: provider rows, peer benchmarks, z-score, growth and the outlier label.
 
     ``benchmarks`` should already be size-checked for broadcast by the caller. A
-    NULL specialty matches no benchmark row (plain equality join).
+    NULL specialty matches no benchmark row (plain equality join). ``extended``
+    adds rank_in_specialty (by total allowed amount within specialty-year) and
+    years_active; the latter shares the growth window's NPI partitioning.
     """
     grown = with_npi_growth(stats)
+    extra = []
+    if extended:
+        rank = rank_within(grown, PEER_KEYS, "total_allowed_amount")
+        grown = grown.select(
+            "*",
+            F.when(F.col("provider_specialty").isNotNull(), rank).alias("rank_in_specialty"),
+            years_active_column().alias("years_active"),
+        )
+        extra = ["rank_in_specialty", "years_active"]
     peers = benchmarks.select(
         "provider_specialty", "claim_year", "specialty_avg_payment", "specialty_stddev_payment", "specialty_median_payment"
     )
@@ -211,6 +227,7 @@ def feature_mart(stats: DataFrame, benchmarks: DataFrame, as_of: datetime = AS_O
         "yoy_payment_growth",
         beyond(z, k).alias("is_high_cost_outlier"),
         F.lit(as_of).cast("timestamp").alias("dbt_updated_at"),
+        *extra,
     )
 
 
@@ -231,3 +248,23 @@ def growth_pairs_fanout(stats: DataFrame) -> DataFrame:
         growth(F.col("_c_services"), F.col("_p_services")).alias("yoy_service_growth"),
         growth(F.col("_c_payment"), F.col("_p_payment")).alias("yoy_payment_growth"),
     )
+
+
+def rank_within(df: DataFrame, group: list[str], metric: str, name: str = "rank_in_specialty"):
+    """Rank by ``metric`` descending within ``group``: 1 + the number of greater values,
+    equal values sharing a rank, NULL metrics after every non-NULL one.
+
+    The window partitions provider-level rows (one per provider and group), so a
+    partition is bounded by the number of providers of one group, not by claims.
+    """
+    w = Window.partitionBy(*group).orderBy(F.col(metric).desc_nulls_last())
+    return F.rank().over(w).cast("int").alias(name)
+
+
+def years_active_column():
+    """Distinct claim years of the NPI up to and including this one (gap years do not count)."""
+    return F.dense_rank().over(_npi_year_window()).cast("int")
+
+
+def first_year_column():
+    return F.min("claim_year").over(Window.partitionBy("provider_npi")).cast("int")

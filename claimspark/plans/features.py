@@ -40,7 +40,9 @@ def provider_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     return store(features.provider_yoy(build_provider_stats(spark, root)), "provider_yoy_growth")
 
 
-def build_mart(spark: SparkSession, root: str, as_of: datetime = AS_OF, years: list[int] | None = None) -> DataFrame:
+def build_mart(
+    spark: SparkSession, root: str, as_of: datetime = AS_OF, years: list[int] | None = None, extended: bool = False
+) -> DataFrame:
     """Compute the feature mart (not stored); ``years`` limits the returned claim years.
 
     Growth of a year needs the year before, so the year filter is applied after
@@ -48,7 +50,7 @@ def build_mart(spark: SparkSession, root: str, as_of: datetime = AS_OF, years: l
     """
     stats = build_provider_stats(spark, root)
     bench = broadcast_if_small(build_specialty_benchmarks(spark, root, stats))
-    mart = features.feature_mart(stats, bench, as_of)
+    mart = features.feature_mart(stats, bench, as_of, extended=extended)
     if years is not None:
         mart = mart.where(F.col("claim_year").isin(years))
     return mart
@@ -72,3 +74,8 @@ def mart_ml_features_fanout(spark: SparkSession, root: str) -> DataFrame:
     pairs = features.growth_pairs_fanout(stats)
     joined = mart.join(pairs, ["provider_npi", "claim_year"], "inner")
     return joined.select(*features.MART_COLUMNS)
+
+
+def ml_features_extended(spark: SparkSession, root: str) -> DataFrame:
+    """The feature mart plus rank within specialty-year and years active; stored."""
+    return store(build_mart(spark, root, extended=True), "ml_features_extended", partition_by=["claim_year"])

@@ -1,0 +1,21 @@
+-- uses: provider_stats, specialty_benchmarks
+-- The feature mart joined to growth paired on NPI and year, as the warehouse model did.
+WITH yoy AS (
+    SELECT c.provider_npi, c.claim_year,
+           CASE WHEN p.total_services > 0 THEN (CAST(c.total_services AS DOUBLE) - CAST(p.total_services AS DOUBLE)) / CAST(p.total_services AS DOUBLE) END AS yoy_service_growth,
+           CASE WHEN p.avg_payment > 0 THEN (c.avg_payment - p.avg_payment) / p.avg_payment END AS yoy_payment_growth
+    FROM provider_stats c LEFT JOIN provider_stats p ON c.provider_npi = p.provider_npi AND c.claim_year = p.claim_year + 1
+)
+SELECT
+    ps.provider_npi, ps.provider_name, ps.provider_specialty, ps.provider_state, ps.claim_year,
+    ps.procedure_diversity, ps.total_services, ps.total_beneficiaries, ps.avg_services_per_procedure,
+    ps.avg_payment, ps.stddev_payment, ps.min_payment, ps.max_payment, ps.avg_allowed_amount,
+    ps.markup_ratio, ps.cost_per_beneficiary,
+    sb.specialty_avg_payment, sb.specialty_median_payment,
+    CASE WHEN sb.specialty_stddev_payment > 0 THEN (ps.avg_payment - sb.specialty_avg_payment) / sb.specialty_stddev_payment END AS payment_z_score,
+    y.yoy_service_growth, y.yoy_payment_growth,
+    coalesce(abs(CASE WHEN sb.specialty_stddev_payment > 0 THEN (ps.avg_payment - sb.specialty_avg_payment) / sb.specialty_stddev_payment END) > 2, false) AS is_high_cost_outlier,
+    TIMESTAMPTZ '2025-07-01 00:00:00+00' AS dbt_updated_at
+FROM provider_stats ps
+LEFT JOIN specialty_benchmarks sb ON ps.provider_specialty = sb.provider_specialty AND ps.claim_year = sb.claim_year
+LEFT JOIN yoy y ON ps.provider_npi = y.provider_npi AND ps.claim_year = y.claim_year

@@ -29,6 +29,7 @@ def build_session(app_name: str = "claimspark", master: str | None = None, **con
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -99,3 +100,9 @@ def store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table of a folder laid out as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the shared folder (survives executor loss, cuts lineage)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
