@@ -19,12 +19,16 @@ from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.session import checkpoint
 
-SERVICE_COST = F.col("total_services") * F.col("avg_medicare_payment")
+
+
+def service_cost():
+    """Services x payment of a staged row: the row's total Medicare cost (exact decimal)."""
+    return F.col("total_services") * F.col("avg_medicare_payment")
 
 
 def exact_cost_sum(expr=None, name: str = "total_cost"):
     """Exact decimal sum of services x payment."""
-    return F.sum(SERVICE_COST if expr is None else expr).cast("decimal(38,2)").alias(name)
+    return F.sum(service_cost() if expr is None else expr).cast("decimal(38,2)").alias(name)
 
 
 def procedure_rollup(staged: DataFrame) -> DataFrame:
