@@ -41,14 +41,19 @@ def provider_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_mart(
-    spark: SparkSession, root: str, as_of: datetime = AS_OF, years: list[int] | None = None, extended: bool = False
+    spark: SparkSession,
+    root: str,
+    as_of: datetime = AS_OF,
+    years: list[int] | None = None,
+    extended: bool = False,
+    staged: DataFrame | None = None,
 ) -> DataFrame:
     """Compute the feature mart (not stored); ``years`` limits the returned claim years.
 
     Growth of a year needs the year before, so the year filter is applied after
     the growth window.
     """
-    stats = build_provider_stats(spark, root)
+    stats = build_provider_stats(spark, root, staged)
     bench = broadcast_if_small(build_specialty_benchmarks(spark, root, stats))
     mart = features.feature_mart(stats, bench, as_of, extended=extended)
     if years is not None:

@@ -10,6 +10,8 @@ fresh private folder of its own.
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,15 +84,23 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
+def new_build_id() -> str:
+    """Time-ordered unique id of one build of a table."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+
+
 def store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the table ``name`` (replacing it) and return the stored copy.
+    """Write ``df`` as a new build of the table ``name`` and return the stored copy.
 
-    Reading the stored copy back cuts the lineage, so later steps that use the
-    table several times scan Parquet instead of recomputing the plan.
+    Each build goes to its own folder ``<warehouse>/<name>/build=<id>`` (ids sort
+    by time), so a build is published only once fully written and a frame that
+    still reads an earlier build is never pulled from under it. Reading the
+    stored copy back cuts the lineage: later steps that use the table several
+    times scan Parquet instead of recomputing the plan.
     """
     spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    path = f"{table_path(spark, name)}/build={new_build_id()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
