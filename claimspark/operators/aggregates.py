@@ -21,6 +21,10 @@ from claimspark.session import checkpoint
 # beyond it the pick is a shuffled join.
 BROADCAST_TARGET_ROWS = 2_000_000
 
+# Largest group (in values) whose median is taken by the built-in in-task
+# percentile aggregate; larger groups use the distributed sorted selection.
+IN_TASK_MEDIAN_MAX_VALUES = 200_000
+
 _PID_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -32,14 +36,33 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str | Column, name: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: list[str], value: str | Column, name: str = "median", largest_group: int | None = None
+) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``: with the n non-NULL values sorted,
     the value at 0-based position (n-1)/2, interpolated halfway between the two
     neighbours when that position is fractional. NULL keys form their own group.
 
+    The largest group's size (measured here unless the caller passes it) picks
+    the plan: groups of at most ``IN_TASK_MEDIAN_MAX_VALUES`` values use the
+    built-in exact ``percentile`` aggregate, whose per-group state is bounded by
+    that size; otherwise ``sorted_median`` spreads every group over the cluster.
+
     Returns one row per group with at least one non-NULL value: keys and ``name``.
     """
     val = F.col(value) if isinstance(value, str) else value
+    if largest_group is None:
+        sizes = df.groupBy(*keys).agg(F.count(val).alias("_n"))
+        largest_group = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest_group <= IN_TASK_MEDIAN_MAX_VALUES:
+        med = df.where(val.isNotNull()).groupBy(*keys).agg(F.percentile(val.cast("double"), 0.5).alias(name))
+        return med
+    return sorted_median(df, keys, val, name)
+
+
+def sorted_median(df: DataFrame, keys: list[str], value: str | Column, name: str = "median") -> DataFrame:
+    """Exact median by a cluster-wide sort: no group is ever held by one task."""
+    val = F.col(value) if isinstance(value, str) else value
     base = df.select(*[F.col(k) for k in keys], val.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
     indexed = checkpoint(

@@ -61,12 +61,16 @@ def procedure_benchmarks(staged: DataFrame) -> DataFrame:
     by_state = staged.select("hcpcs_code", "claim_year", "provider_state", F.lit("state").alias("level"), payment)
     levels = national.unionByName(by_state)
     keys = ["hcpcs_code", "claim_year", "provider_state", "level"]
-    moments = levels.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows_count"),
-        (F.sum("payment") / F.count("payment")).alias("mean_payment"),
-        F.stddev_samp("payment").alias("stddev_payment"),
+    moments = checkpoint(
+        levels.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows_count"),
+            F.count("payment").alias("_values"),
+            (F.sum("payment") / F.count("payment")).alias("mean_payment"),
+            F.stddev_samp("payment").alias("stddev_payment"),
+        )
     )
-    median = exact_median(levels, keys, "payment", "median_payment")
+    largest = moments.agg(F.max("_values")).first()[0] or 0
+    median = exact_median(levels, keys, "payment", "median_payment", largest)
     return null_safe_join(moments, median, keys, "left").select(
         *keys, "rows_count", "mean_payment", "median_payment", "stddev_payment"
     )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from claimspark.config import AS_OF, OUTLIER_K
 from claimspark.functions.ratios import beyond, growth, safe_ratio, z_score
 from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_join
+from claimspark.session import checkpoint
 
 PROVIDER_KEYS = ["provider_npi", "provider_name", "provider_specialty", "provider_state", "claim_year"]
 PEER_KEYS = ["provider_specialty", "claim_year"]
@@ -111,12 +112,16 @@ def provider_statistics(staged: DataFrame) -> DataFrame:
 
 def specialty_benchmarks(stats: DataFrame) -> DataFrame:
     """Peer statistics of provider mean payments per specialty-year (NULL specialty is a group)."""
-    moments = stats.groupBy(*PEER_KEYS).agg(
-        F.count(F.lit(1)).alias("provider_rows"),
-        (F.sum("avg_payment") / F.count("avg_payment")).alias("specialty_avg_payment"),
-        F.stddev_samp("avg_payment").alias("specialty_stddev_payment"),
+    moments = checkpoint(
+        stats.groupBy(*PEER_KEYS).agg(
+            F.count(F.lit(1)).alias("provider_rows"),
+            F.count("avg_payment").alias("_values"),
+            (F.sum("avg_payment") / F.count("avg_payment")).alias("specialty_avg_payment"),
+            F.stddev_samp("avg_payment").alias("specialty_stddev_payment"),
+        )
     )
-    median = exact_median(stats, PEER_KEYS, "avg_payment", "specialty_median_payment")
+    largest = moments.agg(F.max("_values")).first()[0] or 0
+    median = exact_median(stats, PEER_KEYS, "avg_payment", "specialty_median_payment", largest)
     return null_safe_join(moments, median, PEER_KEYS, "left").select(
         *PEER_KEYS,
         "provider_rows",

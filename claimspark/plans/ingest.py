@@ -19,7 +19,7 @@ from claimspark.config import PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
 from claimspark.operators import contracts
 from claimspark.sources import api_pages, csv_drops
 from claimspark.sources.landing import append_new, write_year_folders, read_year_folders
-from claimspark.session import read_table, store, table_path
+from claimspark.session import checkpoint, read_table, spread, store, table_path
 
 
 def source_tag(root: str) -> str:
@@ -28,7 +28,7 @@ def source_tag(root: str) -> str:
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "api_pages")
+    return spread(read_table(spark, root, "api_pages"))
 
 
 def paged_api_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -41,20 +41,24 @@ def api_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
     return api_pages.fetch_audit(_pages(spark, root))
 
 
-def _records(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+def pull_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every complete pull, parsed once and checkpointed: fetch_id, dataset,
+    year, page_offset, record_index and the record map. Every validation and landing
+    step of a job reads this one copy instead of parsing the pages again."""
     pages = _pages(spark, root)
-    chosen = api_pages.fetch_pages(pages).where(F.col("dataset") == dataset)
-    return api_pages.page_records(pages, chosen)
+    chosen = checkpoint(api_pages.fetch_pages(pages))
+    recs = api_pages.page_records(pages, chosen).join(F.broadcast(chosen.select("fetch_id", "dataset").distinct()), "fetch_id")
+    return checkpoint(recs)
 
 
-def json_records(spark: SparkSession, root: str, dataset: str, columns: list[str]) -> DataFrame:
-    recs = _records(spark, root, dataset)
+def json_records(records: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
+    recs = records.where(F.col("dataset") == dataset)
     return api_pages.project_record(recs, columns, ["fetch_id", "year", "page_offset", "record_index"])
 
 
 def json_pages_scan(spark: SparkSession, root: str) -> DataFrame:
     """Records of complete Part B pulls as raw text columns, absent keys NULL."""
-    return json_records(spark, root, "part_b", PART_B_RAW_COLUMNS).withColumn("year", F.col("year").cast("int"))
+    return json_records(pull_records(spark, root), "part_b", PART_B_RAW_COLUMNS).withColumn("year", F.col("year").cast("int"))
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -76,15 +80,10 @@ def union_batches(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- contracts
 
 
-def _api_units(spark: SparkSession, root: str):
+def _api_units(records: DataFrame):
     """Units and observed keys of complete pulls that hold records."""
-    pages = _pages(spark, root)
-    chosen = api_pages.fetch_pages(pages)
-    recs = api_pages.page_records(pages, chosen).join(
-        chosen.select("fetch_id", "dataset").distinct(), "fetch_id"
-    )
     unit = F.col("fetch_id").cast("string").alias("unit")
-    observed = recs.select("dataset", unit, F.explode(F.map_keys("record")).alias("key")).distinct()
+    observed = checkpoint(records.select("dataset", unit, F.explode(F.map_keys("record")).alias("key")).distinct())
     units = observed.select("dataset", "unit").distinct()
     return units, observed
 
@@ -96,8 +95,8 @@ def _csv_units(spark: SparkSession, root: str):
     return units, observed
 
 
-def _all_units(spark: SparkSession, root: str):
-    au, ao = _api_units(spark, root)
+def _all_units(spark: SparkSession, root: str, records: DataFrame | None = None):
+    au, ao = _api_units(records if records is not None else pull_records(spark, root))
     cu, co = _csv_units(spark, root)
     return au.unionByName(cu), ao.unionByName(co)
 
@@ -108,9 +107,9 @@ def missing_required_columns(spark: SparkSession, root: str) -> DataFrame:
     return contracts.missing_required(observed, units, read_table(spark, root, "column_contract"))
 
 
-def unexpected_columns(spark: SparkSession, root: str) -> DataFrame:
+def unexpected_columns(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
     """Observed columns of each unit that are not required, with whether they are expected."""
-    _, observed = _all_units(spark, root)
+    _, observed = _all_units(spark, root, records)
     return contracts.unexpected(observed, read_table(spark, root, "column_contract"))
 
 
@@ -123,8 +122,8 @@ def schema_validation_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def current_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    units, observed = _api_units(spark, root)
+def current_snapshots(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
+    units, observed = _api_units(records if records is not None else pull_records(spark, root))
     contract = read_table(spark, root, "column_contract")
     missing = contracts.missing_required(observed, units, contract)
     passing = units.join(missing.select("dataset", "unit").distinct(), ["dataset", "unit"], "left_anti")
@@ -153,7 +152,8 @@ def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
     ]
     order = {c: i for i, c in enumerate(PART_A_RAW_COLUMNS)}
     names.sort(key=lambda c: (order.get(c, len(order)), c))
-    return json_records(spark, root, "part_a", names).select("fetch_id", F.col("year").cast("int").alias("year"), *names)
+    recs = json_records(pull_records(spark, root), "part_a", names)
+    return recs.select("fetch_id", F.col("year").cast("int").alias("year"), *names)
 
 
 def type_conformance(spark: SparkSession, root: str) -> DataFrame:
@@ -168,11 +168,11 @@ def type_conformance(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- landing
 
 
-def _accepted_pull_records(spark: SparkSession, root: str, dataset: str, columns: list[str]):
+def _accepted_pull_records(spark: SparkSession, root: str, dataset: str, columns: list[str], records: DataFrame):
     """(accepted records, rejected pulls with reason) of one dataset's pulls."""
     pages = _pages(spark, root)
     audit = api_pages.fetch_audit(pages).where(F.col("dataset") == dataset)
-    units, observed = _api_units(spark, root)
+    units, observed = _api_units(records)
     contract = read_table(spark, root, "column_contract")
     missing = contracts.missing_required(observed, units, contract).where(F.col("dataset") == dataset)
     missing_by_fetch = missing.groupBy(F.col("unit").cast("bigint").alias("fetch_id")).agg(
@@ -188,16 +188,20 @@ def _accepted_pull_records(spark: SparkSession, root: str, dataset: str, columns
     )
     accepted = verdict.where(F.col("reason").isNull()).select("fetch_id")
     rejected = verdict.where(F.col("reason").isNotNull())
-    records = json_records(spark, root, dataset, columns).join(F.broadcast(accepted), "fetch_id", "left_semi")
-    return records.select("fetch_id", F.col("year").cast("int").alias("year"), *columns), rejected
+    rows = json_records(records, dataset, columns).join(F.broadcast(accepted), "fetch_id", "left_semi")
+    return rows.select("fetch_id", F.col("year").cast("int").alias("year"), *columns), rejected
 
 
 def _ingest_pulls(spark: SparkSession, root: str, dataset: str, columns: list[str]) -> DataFrame:
     tag = source_tag(root)
-    records, rejected = _accepted_pull_records(spark, root, dataset, columns)
+    parsed = pull_records(spark, root)
+    records, rejected = _accepted_pull_records(spark, root, dataset, columns, parsed)
     store(rejected, f"quarantine_{dataset}_pulls/{tag}")
-    store(unexpected_columns(spark, root).where(F.col("dataset") == dataset), f"schema_warnings_{dataset}/{tag}")
-    append_new(current_snapshots(spark, root).where(F.col("dataset") == dataset), table_path(spark, f"schema_snapshots/{tag}"), ["snapshot_id"])
+    _, observed = _api_units(parsed)
+    warnings = contracts.unexpected(observed.where(F.col("dataset") == dataset), read_table(spark, root, "column_contract"))
+    store(warnings, f"schema_warnings_{dataset}/{tag}")
+    snaps = current_snapshots(spark, root, parsed).where(F.col("dataset") == dataset)
+    append_new(snaps, table_path(spark, f"schema_snapshots/{tag}"), ["snapshot_id"])
     landing = table_path(spark, f"landing/{tag}")
     write_year_folders(records, landing, dataset)
     landed = read_year_folders(spark, landing, dataset).select("fetch_id", "year", *columns)

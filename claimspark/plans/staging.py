@@ -14,12 +14,14 @@ from claimspark.session import read_table, store
 
 def current_part_b(spark: SparkSession, root: str) -> DataFrame:
     """partb_landed rows of each claim year's newest complete run."""
-    return runs.current_rows(read_table(spark, root, "partb_landed"), read_table(spark, root, "extract_batches"), "part_b")
+    landed = read_table(spark, root, "partb_landed")
+    return runs.current_rows(landed, read_table(spark, root, "extract_batches"), "part_b")
 
 
 def current_part_a(spark: SparkSession, root: str) -> DataFrame:
     """parta_landed rows of each claim year's newest complete run."""
-    return runs.current_rows(read_table(spark, root, "parta_landed"), read_table(spark, root, "extract_batches"), "part_a")
+    landed = read_table(spark, root, "parta_landed")
+    return runs.current_rows(landed, read_table(spark, root, "extract_batches"), "part_a")
 
 
 def part_b_mapping(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]:

@@ -116,3 +116,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared folder (survives executor loss, cuts lineage)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame that arrives in fewer splits than the cluster has task slots.
+
+    Raw extracts can land as a few large files with few row groups; parsing them
+    (regular expressions, JSON) would then run on a few cores. A large input
+    already has enough splits and passes through unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
