@@ -28,12 +28,17 @@ from claimspark.session import read_table, table_path
 LANDED_FILE = "partb_landed.parquet"
 
 
-def landed_stream(spark: SparkSession, folder: str, glob: str = LANDED_FILE, files_per_batch: int = 1) -> DataFrame:
-    """Landed Part B rows of ``folder`` (files matching ``glob``) as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{glob}").schema
+def landed_stream(
+    spark: SparkSession, folder: str, glob: str = LANDED_FILE, files_per_batch: int = 1, recursive: bool = False
+) -> DataFrame:
+    """Landed Part B rows of ``folder`` (files matching ``glob``, in subfolders too when
+    ``recursive``) as a stream, at most ``files_per_batch`` new files per micro-batch."""
+    reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", str(recursive).lower())
+    schema = reader.parquet(folder).schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", str(recursive).lower())
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
