@@ -31,31 +31,38 @@ def table_profile(df: DataFrame) -> DataFrame:
 def correlations(df: DataFrame, features: list[str]) -> DataFrame:
     """Pearson correlation of every feature pair over rows where both are non-NULL.
 
-    All pairs are computed in one aggregation pass. A pair with fewer than two
-    complete rows, or with a feature constant over them, gets NULL.
+    Each row emits one (pair, x, y) entry per pair it completes; a single
+    aggregation keyed by pair (map-side combined, one partial row per pair and
+    task) then gives the count, the correlation and the ranges. A pair with
+    fewer than two complete rows, or with a feature constant over them, gets
+    NULL; a pair with no complete row still gets its row.
     """
-    aggs = []
     pairs = list(combinations(features, 2))
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs += [
-            F.count_if(both).alias(f"n{i}"),
-            F.corr(xa, xb).alias(f"r{i}"),
-            (F.min(xa) == F.max(xa)).alias(f"ca{i}"),
-            (F.min(xb) == F.max(xb)).alias(f"cb{i}"),
-        ]
-    stats = df.agg(*aggs)
     entries = F.array(
         *[
             F.struct(
                 F.lit(a).alias("feature_a"),
                 F.lit(b).alias("feature_b"),
-                F.col(f"n{i}").cast("bigint").alias("pairs"),
-                F.when((F.col(f"n{i}") >= 2) & ~F.col(f"ca{i}") & ~F.col(f"cb{i}"), F.col(f"r{i}")).alias("correlation"),
+                F.col(a).cast("double").alias("x"),
+                F.col(b).cast("double").alias("y"),
             )
-            for i, (a, b) in enumerate(pairs)
+            for a, b in pairs
         ]
     )
-    return stats.select(F.inline(entries))
+    complete = df.select(F.inline(F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())))
+    stats = complete.groupBy("feature_a", "feature_b").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.corr("x", "y").alias("_r"),
+        (F.min("x") == F.max("x")).alias("_cx"),
+        (F.min("y") == F.max("y")).alias("_cy"),
+    )
+    order = df.sparkSession.createDataFrame(
+        [(a, b, i) for i, (a, b) in enumerate(pairs)], "feature_a string, feature_b string, _order int"
+    )
+    joined = order.join(F.broadcast(stats), ["feature_a", "feature_b"], "left")
+    return joined.orderBy("_order").select(
+        "feature_a",
+        "feature_b",
+        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+        F.when((F.col("pairs") >= 2) & ~F.col("_cx") & ~F.col("_cy"), F.col("_r")).alias("correlation"),
+    )
