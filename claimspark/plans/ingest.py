@@ -11,12 +11,14 @@ lands nothing twice.
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.config import PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
 from claimspark.operators import contracts
+from claimspark.operators.joins import broadcast_if_small
 from claimspark.sources import api_pages, csv_drops
 from claimspark.sources.landing import append_new, write_year_folders, read_year_folders
 from claimspark.session import checkpoint, read_table, spread, store, table_path
@@ -31,6 +33,58 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "api_pages"))
 
 
+class Pulls:
+    """The paginated pulls of one input folder, each derived table computed once per job.
+
+    Pages are parsed once into checkpointed records; page choice, observed
+    columns and validation all reuse them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.pages = _pages(spark, root)
+        self.contract = read_table(spark, root, "column_contract")
+
+    @cached_property
+    def chosen(self) -> DataFrame:
+        return checkpoint(api_pages.fetch_pages(self.pages))
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        return api_pages.fetch_audit(self.pages, chosen=self.chosen)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        recs = api_pages.page_records(self.pages, self.chosen)
+        return checkpoint(recs.join(F.broadcast(self.chosen.select("fetch_id", "dataset").distinct()), "fetch_id"))
+
+    @cached_property
+    def observed(self) -> DataFrame:
+        """(dataset, unit, key) of complete pulls that hold records; unit is the pull id as text."""
+        unit = F.col("fetch_id").cast("string").alias("unit")
+        return checkpoint(self.records.select("dataset", unit, F.explode(F.map_keys("record")).alias("key")).distinct())
+
+    @cached_property
+    def units(self) -> DataFrame:
+        return self.observed.select("dataset", "unit").distinct()
+
+    @cached_property
+    def missing(self) -> DataFrame:
+        return contracts.missing_required(self.observed, self.units, self.contract)
+
+    def columns(self, dataset: str, columns: list[str]) -> DataFrame:
+        recs = self.records.where(F.col("dataset") == dataset)
+        return api_pages.project_record(recs, columns, ["fetch_id", "year", "page_offset", "record_index"])
+
+    def snapshots(self) -> DataFrame:
+        passing = self.units.join(self.missing.select("dataset", "unit").distinct(), ["dataset", "unit"], "left_anti")
+        captured = self.pages.groupBy(F.col("fetch_id").cast("string").alias("unit")).agg(
+            F.max("requested_at").alias("captured_at"), F.max("fetch_id").alias("order_key")
+        )
+        return contracts.snapshots(self.observed, passing.join(captured, "unit"))
+
+
 def paged_api_scan(spark: SparkSession, root: str) -> DataFrame:
     """Pages that make up each complete pull, by offset, retry outcome and stop rule."""
     return api_pages.fetch_pages(_pages(spark, root))
@@ -41,24 +95,9 @@ def api_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
     return api_pages.fetch_audit(_pages(spark, root))
 
 
-def pull_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every complete pull, parsed once and checkpointed: fetch_id, dataset,
-    year, page_offset, record_index and the record map. Every validation and landing
-    step of a job reads this one copy instead of parsing the pages again."""
-    pages = _pages(spark, root)
-    chosen = checkpoint(api_pages.fetch_pages(pages))
-    recs = api_pages.page_records(pages, chosen).join(F.broadcast(chosen.select("fetch_id", "dataset").distinct()), "fetch_id")
-    return checkpoint(recs)
-
-
-def json_records(records: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
-    recs = records.where(F.col("dataset") == dataset)
-    return api_pages.project_record(recs, columns, ["fetch_id", "year", "page_offset", "record_index"])
-
-
 def json_pages_scan(spark: SparkSession, root: str) -> DataFrame:
     """Records of complete Part B pulls as raw text columns, absent keys NULL."""
-    return json_records(pull_records(spark, root), "part_b", PART_B_RAW_COLUMNS).withColumn("year", F.col("year").cast("int"))
+    return Pulls(spark, root).columns("part_b", PART_B_RAW_COLUMNS).withColumn("year", F.col("year").cast("int"))
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -80,14 +119,6 @@ def union_batches(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- contracts
 
 
-def _api_units(records: DataFrame):
-    """Units and observed keys of complete pulls that hold records."""
-    unit = F.col("fetch_id").cast("string").alias("unit")
-    observed = checkpoint(records.select("dataset", unit, F.explode(F.map_keys("record")).alias("key")).distinct())
-    units = observed.select("dataset", "unit").distinct()
-    return units, observed
-
-
 def _csv_units(spark: SparkSession, root: str):
     drops = read_table(spark, root, "csv_drops")
     observed = csv_drops.header_names(drops).select(F.lit("part_b").alias("dataset"), F.col("file_name").alias("unit"), "key").distinct()
@@ -95,8 +126,9 @@ def _csv_units(spark: SparkSession, root: str):
     return units, observed
 
 
-def _all_units(spark: SparkSession, root: str, records: DataFrame | None = None):
-    au, ao = _api_units(records if records is not None else pull_records(spark, root))
+def _all_units(spark: SparkSession, root: str):
+    pulls = Pulls(spark, root)
+    au, ao = pulls.units, pulls.observed
     cu, co = _csv_units(spark, root)
     return au.unionByName(cu), ao.unionByName(co)
 
@@ -107,9 +139,9 @@ def missing_required_columns(spark: SparkSession, root: str) -> DataFrame:
     return contracts.missing_required(observed, units, read_table(spark, root, "column_contract"))
 
 
-def unexpected_columns(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
+def unexpected_columns(spark: SparkSession, root: str) -> DataFrame:
     """Observed columns of each unit that are not required, with whether they are expected."""
-    _, observed = _all_units(spark, root, records)
+    _, observed = _all_units(spark, root)
     return contracts.unexpected(observed, read_table(spark, root, "column_contract"))
 
 
@@ -122,25 +154,14 @@ def schema_validation_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def current_snapshots(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
-    units, observed = _api_units(records if records is not None else pull_records(spark, root))
-    contract = read_table(spark, root, "column_contract")
-    missing = contracts.missing_required(observed, units, contract)
-    passing = units.join(missing.select("dataset", "unit").distinct(), ["dataset", "unit"], "left_anti")
-    captured = _pages(spark, root).groupBy(F.col("fetch_id").cast("string").alias("unit")).agg(
-        F.max("requested_at").alias("captured_at"), F.max("fetch_id").alias("order_key")
-    )
-    return contracts.snapshots(observed, passing.join(captured, "unit"))
-
-
 def schema_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Column list and capture time of every pull that passes validation; latest marked."""
-    return current_snapshots(spark, root)
+    return Pulls(spark, root).snapshots()
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Columns added and removed per new snapshot since the previous one of its dataset."""
-    return contracts.drift(current_snapshots(spark, root), read_table(spark, root, "schema_history"))
+    return contracts.drift(Pulls(spark, root).snapshots(), read_table(spark, root, "schema_history"))
 
 
 def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +173,7 @@ def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
     ]
     order = {c: i for i, c in enumerate(PART_A_RAW_COLUMNS)}
     names.sort(key=lambda c: (order.get(c, len(order)), c))
-    recs = json_records(pull_records(spark, root), "part_a", names)
+    recs = Pulls(spark, root).columns("part_a", names)
     return recs.select("fetch_id", F.col("year").cast("int").alias("year"), *names)
 
 
@@ -168,13 +189,10 @@ def type_conformance(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- landing
 
 
-def _accepted_pull_records(spark: SparkSession, root: str, dataset: str, columns: list[str], records: DataFrame):
+def _accepted_pull_records(pulls: Pulls, dataset: str, columns: list[str]):
     """(accepted records, rejected pulls with reason) of one dataset's pulls."""
-    pages = _pages(spark, root)
-    audit = api_pages.fetch_audit(pages).where(F.col("dataset") == dataset)
-    units, observed = _api_units(records)
-    contract = read_table(spark, root, "column_contract")
-    missing = contracts.missing_required(observed, units, contract).where(F.col("dataset") == dataset)
+    audit = pulls.audit.where(F.col("dataset") == dataset)
+    missing = pulls.missing.where(F.col("dataset") == dataset)
     missing_by_fetch = missing.groupBy(F.col("unit").cast("bigint").alias("fetch_id")).agg(
         F.concat_ws(",", F.array_sort(F.collect_set("missing_column"))).alias("_missing")
     )
@@ -186,21 +204,22 @@ def _accepted_pull_records(spark: SparkSession, root: str, dataset: str, columns
         .when(F.col("_missing").isNotNull(), F.concat(F.lit("missing required columns: "), F.col("_missing")))
         .alias("reason"),
     )
+    verdict = checkpoint(verdict)
     accepted = verdict.where(F.col("reason").isNull()).select("fetch_id")
     rejected = verdict.where(F.col("reason").isNotNull())
-    rows = json_records(records, dataset, columns).join(F.broadcast(accepted), "fetch_id", "left_semi")
+    rows = pulls.columns(dataset, columns).join(broadcast_if_small(accepted), "fetch_id", "left_semi")
     return rows.select("fetch_id", F.col("year").cast("int").alias("year"), *columns), rejected
 
 
-def _ingest_pulls(spark: SparkSession, root: str, dataset: str, columns: list[str]) -> DataFrame:
+def ingest_pulls(spark: SparkSession, root: str, dataset: str, columns: list[str], pulls: Pulls | None = None) -> DataFrame:
+    """Validate one dataset's pulls, quarantine rejects, snapshot, land by year and append to the raw table."""
     tag = source_tag(root)
-    parsed = pull_records(spark, root)
-    records, rejected = _accepted_pull_records(spark, root, dataset, columns, parsed)
+    pulls = pulls if pulls is not None else Pulls(spark, root)
+    records, rejected = _accepted_pull_records(pulls, dataset, columns)
     store(rejected, f"quarantine_{dataset}_pulls/{tag}")
-    _, observed = _api_units(parsed)
-    warnings = contracts.unexpected(observed.where(F.col("dataset") == dataset), read_table(spark, root, "column_contract"))
+    warnings = contracts.unexpected(pulls.observed.where(F.col("dataset") == dataset), pulls.contract)
     store(warnings, f"schema_warnings_{dataset}/{tag}")
-    snaps = current_snapshots(spark, root, parsed).where(F.col("dataset") == dataset)
+    snaps = pulls.snapshots().where(F.col("dataset") == dataset)
     append_new(snaps, table_path(spark, f"schema_snapshots/{tag}"), ["snapshot_id"])
     landing = table_path(spark, f"landing/{tag}")
     write_year_folders(records, landing, dataset)
@@ -211,12 +230,12 @@ def _ingest_pulls(spark: SparkSession, root: str, dataset: str, columns: list[st
 
 def part_b_api_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Validate Part B pulls, land accepted records by claim year and append them to the raw table."""
-    return _ingest_pulls(spark, root, "part_b", PART_B_RAW_COLUMNS)
+    return ingest_pulls(spark, root, "part_b", PART_B_RAW_COLUMNS)
 
 
 def part_a_api_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Validate Part A pulls, land accepted records by claim year and append them to the raw table."""
-    return _ingest_pulls(spark, root, "part_a", PART_A_RAW_COLUMNS)
+    return ingest_pulls(spark, root, "part_a", PART_A_RAW_COLUMNS)
 
 
 def csv_extract_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -14,12 +14,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimspark.config import AS_OF, PART_B_RAW_COLUMNS
+from claimspark.config import AS_OF, PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
 from claimspark.operators import features, runs
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.operators.staging import stage_part_a, stage_part_b
 from claimspark.plans.features import build_specialty_benchmarks, build_provider_stats
-from claimspark.plans.ingest import part_a_api_ingest, part_b_api_ingest, source_tag
+from claimspark.plans.ingest import Pulls, ingest_pulls, source_tag
 from claimspark.plans.quality import check_freshness, run_quality_suite
 from claimspark.plans.staging import part_b_mapping
 from claimspark.session import checkpoint, read_table, store, table_path
@@ -145,8 +145,9 @@ def claims_daily_refresh(spark: SparkSession, root: str, as_of: datetime = AS_OF
     test it and check freshness; returns the published feature mart.
     """
     tag = source_tag(root)
-    part_a_api_ingest(spark, root)
-    part_b_api_ingest(spark, root)
+    pulls = Pulls(spark, root)
+    ingest_pulls(spark, root, "part_a", PART_A_RAW_COLUMNS, pulls)
+    ingest_pulls(spark, root, "part_b", PART_B_RAW_COLUMNS, pulls)
     batches = read_table(spark, root, "extract_batches")
     raw_a = backfill(spark, read_table(spark, root, "parta_landed"), batches, "part_a", table_path(spark, f"raw_part_a/{tag}"))
     raw_b = backfill(spark, read_table(spark, root, "partb_landed"), batches, "part_b", table_path(spark, f"raw_part_b/{tag}"))

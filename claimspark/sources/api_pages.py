@@ -90,8 +90,11 @@ def fetch_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
-def fetch_audit(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """One row per fetch: requests, retries, pages and records used, status, last request time."""
+def fetch_audit(pages: DataFrame, max_pages: int = MAX_PAGES, chosen: DataFrame | None = None) -> DataFrame:
+    """One row per fetch: requests, retries, pages and records used, status, last request time.
+
+    ``chosen`` may pass the already computed ``fetch_pages`` result.
+    """
     per_fetch = pages.groupBy("fetch_id").agg(
         F.first("dataset").alias("dataset"),
         F.first("year").alias("year"),
@@ -99,7 +102,8 @@ def fetch_audit(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         F.count_if(F.coalesce(F.col("http_status") != 200, F.lit(True))).alias("retries"),
         F.max("requested_at").alias("last_requested_at"),
     )
-    used = fetch_pages(pages, max_pages).groupBy("fetch_id").agg(
+    chosen = chosen if chosen is not None else fetch_pages(pages, max_pages)
+    used = chosen.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("pages_used"), F.sum("records").cast("bigint").alias("records")
     )
     joined = per_fetch.join(used, "fetch_id", "left")
