@@ -16,7 +16,7 @@ from claimspark.config import OUTLIER_K
 from claimspark.functions.keys import surrogate_key
 from claimspark.functions.ratios import beyond, safe_ratio, z_score
 from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_join
-from claimspark.operators.joins import broadcast_if_small
+from claimspark.operators.joins import broadcast_if_small, skew_split_join
 from claimspark.session import checkpoint
 
 
@@ -218,8 +218,9 @@ def claim_surrogate_keys(staged: DataFrame) -> DataFrame:
 def provider_enrichment(staged: DataFrame, providers: DataFrame) -> DataFrame:
     """Staged rows with the provider reference's name, specialty and state.
 
-    A shuffled join on NPI; adaptive execution splits the partition of a provider
-    that holds a large share of the rows across several tasks.
+    The reference has one row per NPI; a provider holding a large share of the
+    claim rows is joined against a broadcast copy of its own row instead of
+    being shuffled to a single task.
     """
     ref = providers.select(
         F.col("provider_npi").alias("_ref_npi"),
@@ -227,7 +228,7 @@ def provider_enrichment(staged: DataFrame, providers: DataFrame) -> DataFrame:
         F.col("provider_specialty").alias("ref_specialty"),
         F.col("provider_state").alias("ref_state"),
     )
-    joined = staged.join(ref, staged["provider_npi"] == ref["_ref_npi"], "left")
+    joined = skew_split_join(staged, ref, "provider_npi", "_ref_npi", "left")
     return joined.select(
         "provider_npi",
         "hcpcs_code",
@@ -281,7 +282,7 @@ def claims_joined(staged_b: DataFrame, providers: DataFrame, staged_a: DataFrame
     )
     a = checkpoint(a)
     ref = providers.select(F.col("provider_npi").alias("_ref_npi"), F.col("provider_specialty").alias("ref_specialty"))
-    rows = staged_b.join(ref, staged_b["provider_npi"] == ref["_ref_npi"], "left")
+    rows = skew_split_join(staged_b, ref, "provider_npi", "_ref_npi", "left")
     rows = rows.join(broadcast_if_small(a), ["provider_state", "claim_year"], "left")
     return rows.select(
         "provider_npi",
