@@ -69,9 +69,12 @@ def mart_ml_features(spark: SparkSession, root: str) -> DataFrame:
 def mart_ml_features_fanout(spark: SparkSession, root: str) -> DataFrame:
     """The feature table with growth paired literally on NPI and year, rows multiplying.
 
-    Kept for comparison with the warehouse model this engine replaces: an NPI with
-    m provider rows in a year and k the year before gives m x m x max(k, 1) rows.
-    The pairing joins provider rows (already aggregated), never claim rows.
+    Each provider row is paired with every provider row of the same NPI the year
+    before, and every provider row of the NPI-year takes every pairing's growth:
+    an NPI with m provider rows in a year and k the year before gives
+    m x m x max(k, 1) rows. Useful to audit feature tables built that way; the
+    pairing joins provider rows (already aggregated, a handful per NPI-year),
+    never claim rows.
     """
     stats = build_provider_stats(spark, root)
     bench = broadcast_if_small(build_specialty_benchmarks(spark, root, stats))
