@@ -365,3 +365,45 @@ def provider_outliers(utilization: DataFrame, k: float = OUTLIER_K) -> DataFrame
     z = z_score(F.col("avg_payment_per_claim"), F.col("mean_payment"), F.col("_sd"))
     out = joined.select(*utilization.columns, "mean_payment", z.alias("z_score")).where(beyond(F.col("z_score"), k))
     return out.orderBy(F.col("z_score").desc(), F.col("provider_npi").asc())
+
+
+def procedure_price_trend(rollup: DataFrame) -> DataFrame:
+    """Year-over-year change of each procedure's service-weighted mean payment.
+
+    A window over one procedure code's years (a dozen rows at most per code, so
+    a partition stays small however many claims the code has). The previous
+    value is that of exactly the year before; a gap leaves it NULL.
+    """
+    w = Window.partitionBy("hcpcs_code").orderBy("claim_year")
+    prev_year = F.lag("claim_year").over(w)
+    prev = F.when(prev_year == F.col("claim_year") - 1, F.lag("weighted_avg_payment").over(w))
+    with_prev = rollup.select("hcpcs_code", "claim_year", "providers", "total_services", "weighted_avg_payment", prev.alias("prev_weighted_avg_payment"))
+    return with_prev.select(
+        "*",
+        F.when(
+            F.col("prev_weighted_avg_payment") > 0,
+            (F.col("weighted_avg_payment") - F.col("prev_weighted_avg_payment")) / F.col("prev_weighted_avg_payment"),
+        ).alias("price_growth"),
+    )
+
+
+def payment_percentile_in_specialty(stats: DataFrame) -> DataFrame:
+    """Where each provider-year's mean payment falls among its specialty-year peers, 0 to 1.
+
+    percentile = (number of peers with a smaller mean) / (peers - 1); 0 for the
+    cheapest, 1 for the most expensive, NULL for a NULL specialty or a group of
+    one. The window runs over provider-level rows of one specialty-year.
+    """
+    w = Window.partitionBy("provider_specialty", "claim_year").orderBy("avg_payment")
+    pct = F.when(F.col("provider_specialty").isNotNull(), F.percent_rank().over(w))
+    peers = F.count(F.lit(1)).over(Window.partitionBy("provider_specialty", "claim_year"))
+    return stats.select(
+        "provider_npi",
+        "provider_name",
+        "provider_specialty",
+        "provider_state",
+        "claim_year",
+        "avg_payment",
+        peers.alias("peer_rows"),
+        F.when(peers > 1, pct).alias("payment_percentile"),
+    )

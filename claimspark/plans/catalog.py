@@ -37,6 +37,8 @@ JOBS = {
         marts.provider_outliers,
         marts.rank_in_specialty,
         marts.years_active,
+        marts.procedure_price_trend,
+        marts.payment_percentile_in_specialty,
         quality.check_row_count,
         quality.check_not_null,
         quality.check_unique,

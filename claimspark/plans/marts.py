@@ -121,3 +121,13 @@ def years_active(spark: SparkSession, root: str) -> DataFrame:
         features.years_active_column().alias("years_active"),
         features.first_year_column().alias("first_year"),
     )
+
+
+def procedure_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change of each procedure's service-weighted mean payment."""
+    return claims.procedure_price_trend(claims.procedure_rollup(build_stg_claims_partb(spark, root)))
+
+
+def payment_percentile_in_specialty(spark: SparkSession, root: str) -> DataFrame:
+    """Percentile of each provider-year's mean payment among its specialty-year peers."""
+    return claims.payment_percentile_in_specialty(build_provider_stats(spark, root))
