@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimspark.functions.keys import surrogate_key
 from claimspark.operators import claims, features
-from claimspark.operators.joins import broadcast_if_small
+from claimspark.operators.joins import broadcast_if_small, skew_split_join
 from claimspark.plans.features import build_mart
 from claimspark.plans.staging import build_stg_claims_partb
 from claimspark.session import checkpoint, store
@@ -81,9 +81,8 @@ def cost_training_rows(staged: DataFrame, mart: DataFrame) -> DataFrame:
         "is_drug_indicator",
         F.col("avg_medicare_payment").cast("double").alias("payment"),
     )
-    joined = rows.join(procedure, ["hcpcs_code", "claim_year"]).join(
-        provider.withColumnRenamed("total_services", "provider_services"), key
-    )
+    provider = provider.withColumnRenamed("total_services", "provider_services").withColumnRenamed(key, "_mart_key")
+    joined = skew_split_join(rows.join(procedure, ["hcpcs_code", "claim_year"]), provider, key, "_mart_key", "inner")
     return joined.select(
         "provider_npi",
         "hcpcs_code",
