@@ -140,15 +140,19 @@ def page_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def lower_keys(record):
-    """The record map with lower-cased keys (names match ignoring case)."""
-    return F.transform_keys(record, lambda k, v: F.lower(k))
+def record_value(record, name: str):
+    """Value of the key matching ``name`` ignoring case (the first such key), NULL when absent."""
+    target = name.lower()
+    return F.try_element_at(F.map_values(F.map_filter(record, lambda k, v: F.lower(k) == F.lit(target))), F.lit(1))
 
 
 def project_record(records: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """Project record maps onto ``columns`` (matched ignoring case); absent keys and JSON null give NULL."""
-    lowered = records.select(*keep, lower_keys(F.col("record")).alias("_r"))
-    return lowered.select(*keep, *[F.element_at(F.col("_r"), F.lit(c.lower())).alias(c) for c in columns])
+    """Project record maps onto ``columns`` (matched ignoring case); absent keys and JSON null give NULL.
+
+    Keys are matched by filtering the map rather than re-keying it, so an object
+    that spells one column in two cases cannot make the row fail.
+    """
+    return records.select(*keep, *[record_value(F.col("record"), c).alias(c) for c in columns])
 
 
 def observed_keys(records: DataFrame, unit_cols: list[str]) -> DataFrame:
