@@ -24,6 +24,7 @@ from claimspark.operators import runs
 from claimspark.operators.staging import contract_mapping, has_bad_value, part_b_drop_condition
 from claimspark.plans.ingest import source_tag
 from claimspark.session import read_table, table_path
+from claimspark.sources.landing import table_exists
 
 LANDED_FILE = "partb_landed.parquet"
 
@@ -70,10 +71,9 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, batches: DataFrame, re
     query = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
     chosen = runs.chosen_runs(batches, "part_b").select("batch_id", F.col("claim_year").alias("year"))
-    try:
-        stored = spark.read.parquet(table)
-    except Exception:
+    if not table_exists(spark, table):
         return spark.createDataFrame([], stream.schema)
+    stored = spark.read.parquet(table)
     return stored.join(F.broadcast(chosen), ["batch_id", "year"], "left_semi").select(*columns)
 
 
