@@ -41,12 +41,7 @@ def build_session(app_name: str = "claimspark", master: str | None = None, **con
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.sparkContext.getConf().get(key, None)
-    if value:
-        return value
-    try:
-        return spark.conf.get(key, None) or None
-    except Exception:
-        return None
+    return value or spark.conf.get(key, None) or None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -73,11 +68,21 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder of the stored tables."""
+    """Root folder of the stored tables.
+
+    ``spark.claimspark.warehouse`` when set; else a fixed folder under the
+    configured ``spark.checkpoint.dir``, so loads, the incremental mart and
+    stream progress persist from one application to the next; else (a local
+    session) a folder under this application's checkpoint folder.
+    """
     configured = _conf(spark, WAREHOUSE_CONF)
     if configured:
         return configured.rstrip("/")
-    return shared_dir(spark).rstrip("/") + "/warehouse"
+    shared = shared_dir(spark)
+    base = _conf(spark, "spark.checkpoint.dir")
+    if base:
+        return base.rstrip("/") + "/claimspark-warehouse"
+    return shared.rstrip("/") + "/warehouse"
 
 
 def table_path(spark: SparkSession, name: str) -> str:
