@@ -31,7 +31,9 @@ def run_status(batches: DataFrame) -> DataFrame:
     """One row per batch_id: dataset, claim_year, run_date, trigger, status, started_at,
     finished_at, is_complete."""
     latest = F.struct(F.col("logged_at"), _status_rank().alias("rank"), F.col("status"))
-    runs = batches.groupBy("batch_id").agg(
+    # The log holds a few rows per run: one task reads it, and the groupings
+    # below need no shuffle.
+    runs = batches.coalesce(1).groupBy("batch_id").agg(
         F.first("dataset", ignorenulls=True).alias("dataset"),
         F.first("claim_year", ignorenulls=True).alias("claim_year"),
         F.first("run_date", ignorenulls=True).alias("run_date"),

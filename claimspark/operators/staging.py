@@ -31,12 +31,7 @@ def contract_mapping(contract: DataFrame, dataset: str) -> dict[str, tuple[str,
     The contract is a small metadata table (a few dozen rows); collecting it only
     shapes the projection.
     """
-    rows = (
-        contract.where(F.col("dataset") == dataset)
-        .select("column_name", "staged_name", "staged_type")
-        .distinct()
-        .collect()
-    )
+    rows = contract.where(F.col("dataset") == dataset).select("column_name", "staged_name", "staged_type").collect()
     return {r["column_name"].lower(): (r["staged_name"], r["staged_type"]) for r in rows}
 
 

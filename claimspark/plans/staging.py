@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimspark.config import AS_OF, PART_B_RAW_COLUMNS
 from claimspark.operators import runs, staging
-from claimspark.session import read_table, store
+from claimspark.session import read_table, spread, store
 
 
 def current_part_b(spark: SparkSession, root: str) -> DataFrame:
@@ -18,6 +18,11 @@ def current_part_b(spark: SparkSession, root: str) -> DataFrame:
     return runs.current_rows(landed, read_table(spark, root, "extract_batches"), "part_b")
 
 
+def spread_current(current: DataFrame, spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Current rows spread over the cluster when the landed file has few splits."""
+    return spread(current, read_table(spark, root, table))
+
+
 def current_part_a(spark: SparkSession, root: str) -> DataFrame:
     """parta_landed rows of each claim year's newest complete run."""
     landed = read_table(spark, root, "parta_landed")
@@ -30,7 +35,8 @@ def part_b_mapping(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]
 
 def build_stg_claims_partb(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """Stage the current Part B rows and store them as ``stg_claims_partb``, by claim year."""
-    staged = staging.stage_part_b(current_part_b(spark, root), part_b_mapping(spark, root), as_of)
+    current = spread_current(current_part_b(spark, root), spark, root, "partb_landed")
+    staged = staging.stage_part_b(current, part_b_mapping(spark, root), as_of)
     return store(staged, "stg_claims_partb", partition_by=["claim_year"])
 
 
@@ -51,7 +57,8 @@ def stg_claims_partb_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_stg_claims_parta(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
-    staged = staging.stage_part_a(current_part_a(spark, root), as_of)
+    current = spread_current(current_part_a(spark, root), spark, root, "parta_landed")
+    staged = staging.stage_part_a(current, as_of)
     return store(staged, "stg_claims_parta", partition_by=["claim_year"])
 
 

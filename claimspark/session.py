@@ -123,12 +123,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a frame that arrives in fewer splits than the cluster has task slots.
+def spread(df: DataFrame, source: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame whose input arrives in fewer splits than the cluster has task slots.
 
-    Raw extracts can land as a few large files with few row groups; parsing them
-    (regular expressions, JSON) would then run on a few cores. A large input
-    already has enough splits and passes through unchanged.
+    Raw extracts can land as a few large files with few row groups; parsing and
+    writing them would then run on a few cores. ``source`` is the file scan the
+    frame reads (its split count is known without running anything); a large
+    input already has enough splits and passes through unchanged.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    probe = source if source is not None else df
+    return df.repartition(target) if probe.rdd.getNumPartitions() < target else df
