@@ -43,3 +43,16 @@ def test_distributed_median_spreads_a_hot_group(spark):
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
     got = {r["g"]: r["m"] for r in sorted_median(df, ["g"], "v", "m").collect()}
     assert got == {"hot": 2499.5, "cold": 1.5}
+
+
+def test_both_median_plans_agree_on_procedure_benchmarks(spark, tiny, monkeypatch):
+    from claimspark.operators import aggregates
+    from claimspark.plans.marts import mart_procedure_benchmarks
+
+    in_task = [tuple(r) for r in mart_procedure_benchmarks(spark, tiny).collect()]
+    monkeypatch.setattr(aggregates, "IN_TASK_MEDIAN_MAX_VALUES", 0)
+    distributed = [tuple(r) for r in mart_procedure_benchmarks(spark, tiny).collect()]
+    from matching import diff_rows
+
+    ok, msg = diff_rows(in_task, distributed)
+    assert ok, msg
