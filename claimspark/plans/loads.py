@@ -18,7 +18,6 @@ from claimspark.config import AS_OF, PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
 from claimspark.operators import features, runs
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.operators.staging import stage_part_a, stage_part_b
-from claimspark.plans.features import build_specialty_benchmarks, build_provider_stats
 from claimspark.plans.ingest import Pulls, ingest_pulls, source_tag
 from claimspark.plans.quality import check_freshness, run_quality_suite
 from claimspark.plans.staging import part_b_mapping
