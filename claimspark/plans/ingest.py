@@ -24,9 +24,14 @@ from claimspark.sources.landing import append_new, write_year_folders, read_year
 from claimspark.session import checkpoint, read_table, spread, store, table_path
 
 
+# Layout version of the stateful tables (raw loads, landing, streams); a new
+# layout starts its own tables instead of appending to old ones.
+STATE_LAYOUT = "v2"
+
+
 def source_tag(root: str) -> str:
-    """Short stable tag of an input folder; stateful tables keep one copy per source."""
-    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    """Short stable tag of an input folder; stateful tables keep one copy per source and layout."""
+    return f"{STATE_LAYOUT}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
