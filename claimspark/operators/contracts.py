@@ -126,3 +126,36 @@ def type_conformance(rows: DataFrame, typed_columns: list[tuple[str, str]]) -> D
         ]
     )
     return counts.select(F.inline(entries))
+
+
+class SchemaValidationError(ValueError):
+    """A frame lacks columns its dataset's contract requires."""
+
+    def __init__(self, dataset: str, missing: list[str]):
+        self.dataset = dataset
+        self.missing = missing
+        super().__init__(f"{dataset} lacks required columns: {', '.join(missing)}")
+
+
+def required_columns(contract: DataFrame, dataset: str) -> list[str]:
+    """Required raw column names of a dataset (a few dozen metadata rows are read)."""
+    rows = contract.where((F.col("dataset") == dataset) & F.col("is_required")).select("column_name").collect()
+    if not rows and contract.where(F.col("dataset") == dataset).limit(1).count() == 0:
+        raise ValueError(f"unknown dataset {dataset!r}")
+    return sorted({r["column_name"] for r in rows})
+
+
+def validate_columns(columns: list[str], contract: DataFrame, dataset: str) -> list[str]:
+    """Check a frame's column names against the contract, ignoring case.
+
+    Raises ``SchemaValidationError`` listing the missing required columns
+    (sorted); returns the observed names that are not required, which warn
+    but do not fail.
+    """
+    have = {c.lower() for c in columns}
+    required = required_columns(contract, dataset)
+    missing = sorted(c for c in required if c.lower() not in have)
+    if missing:
+        raise SchemaValidationError(dataset, missing)
+    wanted = {c.lower() for c in required}
+    return sorted(c for c in columns if c.lower() not in wanted)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from claimspark.config import PART_B_RAW_COLUMNS
 from claimspark.operators import runs
+from claimspark.operators.contracts import SchemaValidationError, required_columns
 from claimspark.operators.staging import contract_mapping, has_bad_value, part_b_drop_condition
 from claimspark.plans.ingest import source_tag
 from claimspark.session import read_table, table_path
@@ -49,7 +50,7 @@ def _require_columns(stream: DataFrame, required: list[str]) -> None:
     have = {c.lower() for c in stream.columns}
     missing = sorted(c for c in required if c.lower() not in have)
     if missing:
-        raise ValueError(f"landed stream lacks required columns: {', '.join(missing)}")
+        raise SchemaValidationError("part_b", missing)
 
 
 def ingest_stream(spark: SparkSession, stream: DataFrame, batches: DataFrame, required: list[str], table: str, checkpoint_dir: str) -> DataFrame:
@@ -80,8 +81,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, batches: DataFrame, re
 def landed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed Part B rows into the raw table, each once, each year at its newest complete run."""
     tag = source_tag(root)
-    contract = read_table(spark, root, "column_contract")
-    required = [r["column_name"] for r in contract.where((F.col("dataset") == "part_b") & F.col("is_required")).select("column_name").collect()]
+    required = required_columns(read_table(spark, root, "column_contract"), "part_b")
     return ingest_stream(
         spark,
         landed_stream(spark, root),

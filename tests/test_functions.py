@@ -79,3 +79,20 @@ def test_npi_check_digit(spark):
     for r in rows:
         expected = len(r["v"]) == 10 and r["v"].isdigit() and luhn_ok("80840" + r["v"])
         assert r["ok"] == expected, r
+
+
+def test_column_validation(spark, tiny):
+    import pytest
+
+    from claimspark.operators.contracts import SchemaValidationError, validate_columns
+    from claimspark.session import read_table
+
+    contract = read_table(spark, tiny, "column_contract")
+    required = ["rndrng_npi", "rndrng_prvdr_type", "rndrng_prvdr_state_abrvtn", "hcpcs_cd", "tot_srvcs", "avg_mdcr_pymt_amt"]
+    assert validate_columns(required + ["extra_col"], contract, "part_b") == ["extra_col"]
+    assert validate_columns([c.upper() for c in required], contract, "part_b") == []
+    with pytest.raises(SchemaValidationError) as err:
+        validate_columns(["rndrng_npi", "hcpcs_cd"], contract, "part_b")
+    assert err.value.missing == sorted(["avg_mdcr_pymt_amt", "rndrng_prvdr_state_abrvtn", "rndrng_prvdr_type", "tot_srvcs"])
+    with pytest.raises(ValueError):
+        validate_columns(required, contract, "part_c")
