@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.config import MAX_PAGES
+from claimspark.session import checkpoint
 
 RECORDS_SCHEMA = "array<map<string,string>>"
 
@@ -42,8 +43,12 @@ def _page_facts(pages: DataFrame) -> DataFrame:
 def fetch_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Pages chosen for each complete fetch: fetch_id, dataset, year, page_offset, page_id,
     records, is_last. Incomplete fetches yield no rows."""
-    facts = _page_facts(pages)
-    ok = (
+    # One shuffle by pull: every grouping and join below is keyed by fetch_id
+    # first, so they all reuse this partitioning. A pull has at most a few
+    # requests per page and a bounded number of pages, and bodies are not moved.
+    # The per-page facts are checkpointed once, so each body is measured once.
+    facts = _page_facts(pages).repartition("fetch_id")
+    ok = checkpoint(
         facts.where(F.col("http_status") == 200)
         .groupBy("fetch_id", "page_offset")
         .agg(
@@ -95,7 +100,7 @@ def fetch_audit(pages: DataFrame, max_pages: int = MAX_PAGES, chosen: DataFrame
 
     ``chosen`` may pass the already computed ``fetch_pages`` result.
     """
-    per_fetch = pages.groupBy("fetch_id").agg(
+    per_fetch = pages.select("fetch_id", "dataset", "year", "http_status", "requested_at").groupBy("fetch_id").agg(
         F.first("dataset").alias("dataset"),
         F.first("year").alias("year"),
         F.count(F.lit(1)).alias("requests"),

@@ -12,16 +12,31 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_year_folders(df: DataFrame, base: str, dataset: str, year_col: str = "year") -> None:
-    years = [r[0] for r in df.select(year_col).distinct().collect() if r[0] is not None]
-    for year in sorted(years):
+    """Replace ``<base>/year=YYYY/<dataset>/`` for every year in ``df``.
+
+    The year folders are written by concurrent Spark jobs (one per year), each
+    reading only its year's rows.
+    """
+    years = sorted(r[0] for r in df.select(year_col).distinct().collect() if r[0] is not None)
+
+    def write(year: int) -> None:
         part = df.where(F.col(year_col) == year).drop(year_col)
         part.write.mode("overwrite").parquet(f"{base}/year={year}/{dataset}")
 
+    if len(years) <= 1:
+        for year in years:
+            write(year)
+        return
+    with ThreadPoolExecutor(max_workers=min(len(years), 8)) as pool:
+        list(pool.map(write, years))
+
 
 def read_year_folders(spark: SparkSession, base: str, dataset: str, year_col: str = "year") -> DataFrame:
     df = spark.read.parquet(f"{base}/year=*/{dataset}")
