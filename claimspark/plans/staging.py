@@ -83,7 +83,13 @@ def provider_reference(staged: DataFrame) -> DataFrame:
         "provider_state",
         "provider_city",
     )
-    agg = staged.groupBy("provider_npi").agg(
+    # Reduce claim rows to distinct provider-year attribute tuples first: a hash
+    # aggregation with map-side combine, leaving the sort-based struct maximum
+    # only a handful of rows per provider.
+    variants = staged.select(
+        "provider_npi", "claim_year", "provider_name", "provider_specialty", "provider_state", "provider_city"
+    ).distinct()
+    agg = variants.groupBy("provider_npi").agg(
         F.max(latest).alias("_latest"),
         F.min("claim_year").alias("first_year"),
         F.count_distinct("claim_year").alias("years_seen"),
