@@ -3,6 +3,9 @@ no Python UDF or Cartesian product appears."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from claimspark.operators import features
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.plans.features import build_provider_stats, build_specialty_benchmarks
@@ -10,7 +13,10 @@ from claimspark.plans.staging import stg_claims_partb
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_staging_prunes_and_pushes_filters(spark, tiny):
