@@ -37,3 +37,16 @@ def test_incremental_refresh_matches_full_mart(spark, tiny):
     full = mart_ml_features(spark, tiny)
     ok, msg = diff_rows(rows(stored.select(*full.columns)), rows(full))
     assert ok, msg
+
+
+def test_daily_refresh_publishes_mart_quality_and_freshness(spark, tiny):
+    from claimspark.plans.loads import claims_daily_refresh
+
+    mart = claims_daily_refresh(spark, tiny)
+    ok, msg = diff_rows(rows(mart), rows(mart_ml_features(spark, tiny)))
+    assert ok, msg
+    tag = source_tag(tiny)
+    report = spark.read.parquet(table_path(spark, f"daily/quality_report/{tag}"))
+    assert {r["check_name"] for r in report.collect()} >= {"check_row_count", "check_unique", "check_freshness"}
+    fresh = spark.read.parquet(table_path(spark, f"daily/freshness/{tag}"))
+    assert {r["dataset"] for r in fresh.collect()} == {"part_a", "part_b"}
