@@ -104,7 +104,7 @@ def repeated_ranges(texts: DataFrame, length: int, window: int) -> DataFrame:
             words = WordSpans(batch.column("text"))
             hashes = words.hashes()
             starts = surviving(words, hashes, batch.column("pieces"), length, window)
-            high, low = runs(hashes, window)[starts].view(np.int64), (runs(hashes, window, 1)[starts] >> np.uint64(33)).astype(np.int32)
+            high, low = runs(hashes, window)[starts].view(np.int64), (runs(hashes, window, 1)[starts] >> np.uint64(33)).astype(np.int64)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             owner = words.owner[starts]
             place = starts - words.begins[owner]
@@ -116,17 +116,24 @@ def repeated_ranges(texts: DataFrame, length: int, window: int) -> DataFrame:
             later[order] = (ids[owner[order]] != ids[owner[earliest]]) | (place[order] != place[earliest])
             # Repeated windows that follow each other become one range of words.
             known = np.flatnonzero(later)
-            begins = np.flatnonzero(np.concatenate([[True], (np.diff(known) > 1) | (np.diff(starts[known]) > 1) | (np.diff(owner[known]) > 0)])) if len(known) else known
+            begins = np.flatnonzero(np.concatenate([[True], (np.diff(starts[known]) > 1) | (np.diff(owner[known]) > 0)])) if len(known) else known
             first, last = known[begins], known[np.append(begins[1:], len(known)) - 1] if len(known) else known
             fresh = np.flatnonzero(~later)
             rows = np.concatenate([first, fresh])
-            stop = np.concatenate([place[last], place[fresh]]) + window
-            columns = [high[rows], low[rows], ids[owner[rows]], place[rows].astype(np.int32), stop.astype(np.int32), np.arange(len(rows)) < len(first)]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["high", "low", "doc_id", "start", "stop", "known"])
-
-    rows = texts.mapInArrow(windows, "high long, low int, doc_id long, start int, stop int, known boolean")
-    earlier = F.rank().over(Window.partitionBy("high", "low").orderBy("known", "doc_id", "start"))
-    return rows.withColumn("rank", earlier).where("known OR rank > 1").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+            # Ranges need no comparison, so they are spread evenly instead of by their hash.
+            high[first] = mix(ids[owner[first]].view(np.uint64) * FACTOR + place[first].astype(np.uint64)).view(np.int64)
+            stop = pa.array(np.concatenate([place[last] + window, place[fresh]]), pa.int64(), mask=np.arange(len(rows)) >= len(first))
+            columns = [pa.array(high[rows]), pa.array(ids[owner[rows]]), pa.array(low[rows] << 32 | place[rows]), stop]
+            yield pa.RecordBatch.from_arrays(columns, ["high", "doc_id", "place", "stop"])
+
+    # The upper half of a place is the rest of the window's hash, the lower half its first word.
+    rows = texts.mapInArrow(windows, "high long, doc_id long, place long, stop long")
+    same = Window.partitionBy("high", F.shiftright("place", 32))
+    earlier = F.rank().over(same.orderBy(F.col("stop").isNotNull(), "doc_id", "place"))
+    start = F.col("place").bitwiseAND(2**32 - 1)
+    found = rows.withColumn("rank", earlier).where("stop IS NOT NULL OR rank > 1")
+    found = found.select("doc_id", F.struct(start.cast("int").alias("start"), F.coalesce("stop", start + window).cast("int").alias("stop")).alias("range"))
+    return found.groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first: int = FIRST_WORDS) -> DataFrame:
@@ -137,10 +144,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first: int = FI
     their words and are not compared. NULL and blank texts have no words.
     """
     docs = docs.select("doc_id", "text")
-    texts, before, length = docs.where("doc_id IS NOT NULL"), None, first
+    named = docs.where("doc_id IS NOT NULL")
+    texts, before, length = named, None, first
     while length < window:
         found = repeated_pieces(texts, length, window, before)
-        texts, before, length = docs.join(found, "doc_id"), length, 2 * length
+        texts, before, length = named.join(found, "doc_id"), length, 2 * length
     ranges = repeated_ranges(texts, before, window)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +167,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first: int = FI
             columns = [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_words", "n_removed"])
 
-    return docs.join(ranges, "doc_id", "left").mapInArrow(remove, "doc_id long, kept string, n_words long, n_removed long")
+    # Every join takes the same rows of ``named``, so their texts are shuffled once.
+    nameless = docs.where("doc_id IS NULL").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    return named.join(ranges, "doc_id", "left").union(nameless).mapInArrow(remove, "doc_id long, kept string, n_words long, n_removed long")
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
