@@ -94,6 +94,8 @@ def repeated_pieces(texts: DataFrame, length: int, window: int, before: int | No
 def repeated_ranges(texts: DataFrame, length: int, window: int) -> DataFrame:
     """(doc_id, ranges): runs of words covered by windows that also start earlier.
 
+    A range has its first word in the upper half and its end in the lower half.
+
     Within a task only the first of equal windows goes on to the comparison over
     the whole corpus; the others are known to be repeated. A passage that very
     many documents share thus sends one row per batch of texts.
@@ -132,7 +134,7 @@ def repeated_ranges(texts: DataFrame, length: int, window: int) -> DataFrame:
     earlier = F.rank().over(same.orderBy(F.col("stop").isNotNull(), "doc_id", "place"))
     start = F.col("place").bitwiseAND(2**32 - 1)
     found = rows.withColumn("rank", earlier).where("stop IS NOT NULL OR rank > 1")
-    found = found.select("doc_id", F.struct(start.cast("int").alias("start"), F.coalesce("stop", start + window).cast("int").alias("stop")).alias("range"))
+    found = found.select("doc_id", (F.shiftleft(start, 32) + F.coalesce("stop", start + window)).alias("range"))
     return found.groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
 
 
@@ -159,8 +161,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first: int = FI
                 total.append(len(words))
                 if found:
                     change = np.zeros(len(words) + 1, np.int32)
-                    np.add.at(change, [min(place["start"], len(words)) for place in found], 1)
-                    np.add.at(change, [min(place["stop"], len(words)) for place in found], -1)
+                    places = np.array(found, np.int64)
+                    np.add.at(change, np.minimum(places >> 32, len(words)), 1)
+                    np.add.at(change, np.minimum(places & 0xFFFFFFFF, len(words)), -1)
                     words = [words[at] for at in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))

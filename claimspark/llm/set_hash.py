@@ -23,7 +23,7 @@ PAIR = (1 << 32) | 1
 HALVES = 0xFFFF * PAIR
 
 # Ends of paragraphs and sentences; nothing of the text is left out.
-PARAGRAPH_END = r"(?<=[.!?\n])"
+PARAGRAPH_END = r"(?<=\n)|(?<=[.!?])(?= )"
 
 # Documents, at most on average, in one of the blocks that are put in order.
 BLOCK_ROWS = 2048

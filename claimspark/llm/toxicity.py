@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,12 +95,19 @@ class Vectors:
 
     def __init__(self, known: dict[str, tuple[int, float]]):
         self.known = known
+        # Most words have no known term; one search per batch finds those that may.
+        self.pattern = "|".join(term for term in sorted(known) if not any(term[:size] in known for size in range(1, len(term))))
 
     def of(self, texts: pa.Array) -> Iterator[tuple[list[int], list[float]]]:
         """Terms and weights of each text; none for a text without known terms."""
         sizes, numbers, distinct = word_index(texts)
-        of_word = [[term for term in terms(word) if term in self.known] for word in distinct.to_pylist()]
-        telling = np.array([bool(found) for found in of_word] or [False])
+        of_word: dict[int, list[str]] = {}
+        telling = np.zeros(max(1, len(distinct)), bool)
+        if self.known:
+            may = np.flatnonzero(pc.match_substring_regex(pc.utf8_lower(distinct), self.pattern).to_numpy(zero_copy_only=False))
+            for number, word in zip(may.tolist(), distinct.take(pa.array(may)).to_pylist()):
+                of_word[number] = [term for term in terms(word) if term in self.known]
+                telling[number] = bool(of_word[number])
         places = np.flatnonzero(telling[numbers]) if len(numbers) else np.zeros(0, int)
         ends = np.searchsorted(places, np.cumsum(sizes))
         start = 0
