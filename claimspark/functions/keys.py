@@ -29,7 +29,7 @@ def surrogate_key(*cols: Column | str) -> Column:
 
 
 def npi_is_ten_digits(col: Column | str) -> Column:
-    return _c(col).rlike(r"^[0-9]{10}$")
+    return _c(col).rlike(r"^[0-9]{10}\z")
 
 
 def npi_check_digit_ok(col: Column | str) -> Column:

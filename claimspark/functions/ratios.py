@@ -24,3 +24,12 @@ def z_score(value: Column, mean: Column, stddev: Column) -> Column:
 def beyond(z: Column, k: float) -> Column:
     """|z| > k strictly; a NULL z is never beyond."""
     return F.coalesce(F.abs(z) > F.lit(float(k)), F.lit(False))
+
+
+def deviation(value: Column) -> Column:
+    """Sample deviation of a group (an aggregate): exactly 0 when all values are equal.
+
+    Merging partial results of equal values can leave a tiny deviation, which
+    would turn rounding noise into outliers.
+    """
+    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, F.lit(0.0))

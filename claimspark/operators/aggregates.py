@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimspark.functions.ratios import deviation
+
 from claimspark.session import checkpoint
 
 # Largest number of target rows that is broadcast to pick the middle values;
@@ -103,7 +105,7 @@ def group_moments(df: DataFrame, keys: list[str], value: str, prefix: str) -> Da
     return df.groupBy(*keys).agg(
         F.count(v).alias(f"{prefix}_n"),
         F.avg(v).alias(f"{prefix}_mean"),
-        F.stddev_samp(v).alias(f"{prefix}_stddev"),
+        deviation(v).alias(f"{prefix}_stddev"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimspark.config import OUTLIER_K
 from claimspark.functions.keys import surrogate_key
-from claimspark.functions.ratios import beyond, safe_ratio, z_score
+from claimspark.functions.ratios import beyond, deviation, safe_ratio, z_score
 from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_join
 from claimspark.operators.joins import broadcast_if_small, skew_split_join
 from claimspark.session import checkpoint
@@ -66,7 +66,7 @@ def procedure_benchmarks(staged: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows_count"),
             F.count("payment").alias("_values"),
             (F.sum("payment") / F.count("payment")).alias("mean_payment"),
-            F.stddev_samp("payment").alias("stddev_payment"),
+            deviation(F.col("payment")).alias("stddev_payment"),
         )
     )
     largest = moments.agg(F.max("_values")).first()[0] or 0
@@ -88,9 +88,9 @@ def claim_anomalies(staged: DataFrame, k: float = OUTLIER_K) -> DataFrame:
     keys = ["hcpcs_code", "claim_year"]
     peers = rows.groupBy(*keys).agg(
         exact_mean("avg_medicare_payment").alias("_pay_mean"),
-        F.stddev_samp(F.col("avg_medicare_payment").cast("double")).alias("_pay_sd"),
+        deviation(F.col("avg_medicare_payment").cast("double")).alias("_pay_sd"),
         (F.sum("markup") / F.count("markup")).alias("_mk_mean"),
-        F.stddev_samp("markup").alias("_mk_sd"),
+        deviation(F.col("markup")).alias("_mk_sd"),
     )
     peers = broadcast_if_small(checkpoint(peers))
     scored = rows.join(peers, keys, "inner")
@@ -116,7 +116,7 @@ def utilization_anomalies(stats: DataFrame, k: float = OUTLIER_K) -> DataFrame:
         .groupBy(*keys)
         .agg(
             (F.sum("total_services") / F.count("total_services")).alias("specialty_mean_services"),
-            F.stddev_samp(F.col("total_services").cast("double")).alias("specialty_stddev_services"),
+            deviation(F.col("total_services").cast("double")).alias("specialty_stddev_services"),
         )
     )
     peers = checkpoint(peers)
@@ -357,7 +357,7 @@ def provider_outliers(utilization: DataFrame, k: float = OUTLIER_K) -> DataFrame
         .groupBy("specialty")
         .agg(
             (F.sum("avg_payment_per_claim") / F.count("avg_payment_per_claim")).alias("mean_payment"),
-            F.stddev_samp("avg_payment_per_claim").alias("_sd"),
+            deviation(F.col("avg_payment_per_claim")).alias("_sd"),
         )
     )
     stats = checkpoint(stats)

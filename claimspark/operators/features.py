@@ -236,25 +236,6 @@ def feature_mart(
     )
 
 
-def growth_pairs_fanout(stats: DataFrame) -> DataFrame:
-    """Growth rows paired literally on NPI and adjacent year: every provider row of a year
-    with every provider row of the same NPI the year before (or once, unpaired)."""
-    prev = stats.select(
-        "provider_npi",
-        (F.col("claim_year") + 1).alias("claim_year"),
-        F.col("total_services").alias("_p_services"),
-        F.col("avg_payment").alias("_p_payment"),
-    )
-    curr = stats.select("provider_npi", "claim_year", F.col("total_services").alias("_c_services"), F.col("avg_payment").alias("_c_payment"))
-    paired = curr.join(prev, ["provider_npi", "claim_year"], "left")
-    return paired.select(
-        "provider_npi",
-        "claim_year",
-        growth(F.col("_c_services"), F.col("_p_services")).alias("yoy_service_growth"),
-        growth(F.col("_c_payment"), F.col("_p_payment")).alias("yoy_payment_growth"),
-    )
-
-
 def rank_within(df: DataFrame, group: list[str], metric: str, name: str = "rank_in_specialty"):
     """Rank by ``metric`` descending within ``group``: 1 + the number of greater values,
     equal values sharing a rank, NULL metrics after every non-NULL one.

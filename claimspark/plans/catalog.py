@@ -16,7 +16,6 @@ JOBS = {
         features.specialty_benchmarks,
         features.provider_yoy_growth,
         features.mart_ml_features,
-        features.mart_ml_features_fanout,
         features.ml_features_extended,
         marts.int_procedure_rollup,
         marts.mart_procedure_benchmarks,

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from claimspark.config import AS_OF
 from claimspark.operators import features
 from claimspark.operators.joins import broadcast_if_small
-from claimspark.plans.staging import build_stg_claims_partb
+from claimspark.plans.staging import staged_partb
 from claimspark.session import store
 
 
 def build_provider_stats(spark: SparkSession, root: str, staged: DataFrame | None = None) -> DataFrame:
     """Store provider-year statistics (with the exact payment partials) as ``provider_stats``."""
-    staged = staged if staged is not None else build_stg_claims_partb(spark, root)
+    staged = staged if staged is not None else staged_partb(spark, root)
     return store(features.provider_statistics(staged), "provider_stats", partition_by=["claim_year"])
 
 
@@ -66,24 +66,6 @@ def mart_ml_features(spark: SparkSession, root: str) -> DataFrame:
     return store(build_mart(spark, root), "mart_ml_features", partition_by=["claim_year"])
 
 
-def mart_ml_features_fanout(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table with growth paired literally on NPI and year, rows multiplying.
-
-    Each provider row is paired with every provider row of the same NPI the year
-    before, and every provider row of the NPI-year takes every pairing's growth:
-    an NPI with m provider rows in a year and k the year before gives
-    m x m x max(k, 1) rows. Useful to audit feature tables built that way; the
-    pairing joins provider rows (already aggregated, a handful per NPI-year),
-    never claim rows.
-    """
-    stats = build_provider_stats(spark, root)
-    bench = broadcast_if_small(build_specialty_benchmarks(spark, root, stats))
-    mart = features.feature_mart(stats, bench).drop("yoy_service_growth", "yoy_payment_growth")
-    pairs = features.growth_pairs_fanout(stats)
-    joined = mart.join(pairs, ["provider_npi", "claim_year"], "inner")
-    return joined.select(*features.MART_COLUMNS)
-
-
 def ml_features_extended(spark: SparkSession, root: str) -> DataFrame:
     """The feature mart plus rank within specialty-year and years active; stored."""
     return store(build_mart(spark, root, extended=True), "ml_features_extended", partition_by=["claim_year"])

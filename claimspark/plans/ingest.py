@@ -62,7 +62,7 @@ class Pulls:
     @cached_property
     def records(self) -> DataFrame:
         recs = api_pages.page_records(self.pages, self.chosen)
-        return checkpoint(recs.join(F.broadcast(self.chosen.select("fetch_id", "dataset").distinct()), "fetch_id"))
+        return checkpoint(recs.join(self.chosen.select("fetch_id", "dataset").distinct(), "fetch_id"))
 
     @cached_property
     def observed(self) -> DataFrame:

@@ -156,5 +156,5 @@ def claims_daily_refresh(spark: SparkSession, root: str, as_of: datetime = AS_OF
     bench = broadcast_if_small(store(features.specialty_benchmarks(stats), f"daily/specialty_benchmarks/{tag}"))
     mart = store(features.feature_mart(stats, bench, as_of), f"daily/mart_ml_features/{tag}", partition_by=["claim_year"])
     store(run_quality_suite(spark, root, staged_b, staged_a), f"daily/quality_report/{tag}")
-    store(check_freshness(spark, root), f"daily/freshness/{tag}")
+    store(check_freshness(spark, root, as_of), f"daily/freshness/{tag}")
     return mart

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from claimspark.operators import claims, features
 from claimspark.plans.features import build_provider_stats
-from claimspark.plans.staging import build_stg_claims_parta, build_stg_claims_partb, build_stg_providers
+from claimspark.plans.staging import build_stg_claims_parta, build_stg_claims_partb, build_stg_providers, staged_partb
 from claimspark.session import store
 
 
 def int_procedure_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Providers, rows, services, total and service-weighted mean payment per code and year."""
-    return store(claims.procedure_rollup(build_stg_claims_partb(spark, root)), "int_procedure_rollup")
+    return store(claims.procedure_rollup(staged_partb(spark, root)), "int_procedure_rollup")
 
 
 def mart_procedure_benchmarks(spark: SparkSession, root: str) -> DataFrame:
@@ -33,32 +33,32 @@ def utilization_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def top_procedures_by_cost(spark: SparkSession, root: str) -> DataFrame:
     """The 20 procedure codes with the greatest total Medicare cost across all years."""
-    return claims.top_procedures(build_stg_claims_partb(spark, root), "total_cost")
+    return claims.top_procedures(staged_partb(spark, root), "total_cost")
 
 
 def top_procedures_by_volume(spark: SparkSession, root: str) -> DataFrame:
     """The 20 procedure codes with the most services across all years."""
-    return claims.top_procedures(build_stg_claims_partb(spark, root), "total_services")
+    return claims.top_procedures(staged_partb(spark, root), "total_services")
 
 
 def state_summary(spark: SparkSession, root: str) -> DataFrame:
     """Providers, service volume and cost per state and year."""
-    return claims.state_summary(build_stg_claims_partb(spark, root))
+    return claims.state_summary(staged_partb(spark, root))
 
 
 def payment_log_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Staged payments per power-of-ten bucket, non-positive payments apart."""
-    return claims.payment_log_histogram(build_stg_claims_partb(spark, root))
+    return claims.payment_log_histogram(staged_partb(spark, root))
 
 
 def payment_variance(spark: SparkSession, root: str) -> DataFrame:
     """Allowed amount minus Medicare payment of each staged row."""
-    return claims.payment_variance(build_stg_claims_partb(spark, root))
+    return claims.payment_variance(staged_partb(spark, root))
 
 
 def claim_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Each staged row with a NULL-safe, separator-safe MD5 claim identifier."""
-    return claims.claim_surrogate_keys(build_stg_claims_partb(spark, root))
+    return claims.claim_surrogate_keys(staged_partb(spark, root))
 
 
 def provider_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -76,17 +76,17 @@ def int_claims_joined(spark: SparkSession, root: str) -> DataFrame:
 
 def part_a_b_state_join(spark: SparkSession, root: str) -> DataFrame:
     """Part B and Part A volume and payment totals per state and year."""
-    return claims.part_a_b_state_join(build_stg_claims_partb(spark, root), build_stg_claims_parta(spark, root))
+    return claims.part_a_b_state_join(staged_partb(spark, root), build_stg_claims_parta(spark, root))
 
 
 def approx_procedure_medians(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median payment per code and year (rank error under 1%)."""
-    return claims.approx_procedure_medians(build_stg_claims_partb(spark, root))
+    return claims.approx_procedure_medians(staged_partb(spark, root))
 
 
 def approx_provider_counts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct providers per code and year (HyperLogLog++, 1% error)."""
-    return claims.approx_provider_counts(build_stg_claims_partb(spark, root))
+    return claims.approx_provider_counts(staged_partb(spark, root))
 
 
 def mart_provider_utilization(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +125,7 @@ def years_active(spark: SparkSession, root: str) -> DataFrame:
 
 def procedure_price_trend(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year change of each procedure's service-weighted mean payment."""
-    return claims.procedure_price_trend(claims.procedure_rollup(build_stg_claims_partb(spark, root)))
+    return claims.procedure_price_trend(claims.procedure_rollup(staged_partb(spark, root)))
 
 
 def payment_percentile_in_specialty(spark: SparkSession, root: str) -> DataFrame:

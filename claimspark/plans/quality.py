@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.config import AS_OF
 from claimspark.operators import quality
-from claimspark.plans.staging import build_stg_claims_parta, build_stg_claims_partb, current_part_b
+from claimspark.plans.staging import build_stg_claims_parta, build_stg_claims_partb, current_part_b, staged_partb
 from claimspark.session import read_table, store
 
 
@@ -29,17 +32,17 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Provider, procedure and year keys occurring more than once in staged Part B."""
-    return quality.duplicate_keys(build_stg_claims_partb(spark, root), ["provider_npi", "hcpcs_code", "claim_year"])
+    return quality.duplicate_keys(staged_partb(spark, root), ["provider_npi", "hcpcs_code", "claim_year"])
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Staged state codes and drug flags outside their accepted lists."""
-    return quality.accepted_values_report(build_stg_claims_partb(spark, root))
+    return quality.accepted_values_report(staged_partb(spark, root))
 
 
 def check_valid_npi(spark: SparkSession, root: str) -> DataFrame:
     """Staged NPIs that are not ten digits or fail the NPI check digit."""
-    return quality.invalid_npis(build_stg_claims_partb(spark, root))
+    return quality.invalid_npis(staged_partb(spark, root))
 
 
 def check_payment_range(spark: SparkSession, root: str) -> DataFrame:
@@ -50,11 +53,10 @@ def check_payment_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def check_freshness(spark: SparkSession, root: str) -> DataFrame:
-    """Age of the newest landed extract per dataset against 24 and 48 hours."""
-    return quality.freshness(
-        {"part_a": read_table(spark, root, "parta_landed"), "part_b": read_table(spark, root, "partb_landed")}
-    )
+def check_freshness(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Age of the newest landed extract per dataset at ``as_of`` against 24 and 48 hours."""
+    landed = {"part_a": read_table(spark, root, "parta_landed"), "part_b": read_table(spark, root, "partb_landed")}
+    return quality.freshness(landed, as_of=as_of)
 
 
 def run_quality_suite(spark: SparkSession, root: str, staged_b: DataFrame, staged_a: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ WITH l AS (
     FROM csv_drops
 )
 SELECT file_name, line_no, text,
-       list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+       list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1),
                       lambda f: CASE WHEN f = '' THEN NULL
                                 WHEN f LIKE '"%"' AND length(f) >= 2 THEN replace(f[2:length(f) - 1], '""', '"')
                                 ELSE f END) AS fields

@@ -33,11 +33,18 @@ def part_b_mapping(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]
     return staging.contract_mapping(read_table(spark, root, "column_contract"), "part_b")
 
 
+def staged_partb(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The staged current Part B rows, not stored: for jobs that read them once.
+
+    Only the columns and years that the job needs are then read from the landed table.
+    """
+    current = spread_current(current_part_b(spark, root), spark, root, "partb_landed")
+    return staging.stage_part_b(current, part_b_mapping(spark, root), as_of)
+
+
 def build_stg_claims_partb(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """Stage the current Part B rows and store them as ``stg_claims_partb``, by claim year."""
-    current = spread_current(current_part_b(spark, root), spark, root, "partb_landed")
-    staged = staging.stage_part_b(current, part_b_mapping(spark, root), as_of)
-    return store(staged, "stg_claims_partb", partition_by=["claim_year"])
+    return store(staged_partb(spark, root, as_of), "stg_claims_partb", partition_by=["claim_year"])
 
 
 def stg_claims_partb(spark: SparkSession, root: str) -> DataFrame:

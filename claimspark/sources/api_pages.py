@@ -24,6 +24,9 @@ from claimspark.session import checkpoint
 
 RECORDS_SCHEMA = "array<map<string,string>>"
 
+# A JSON number after its key. Quoted before parsing, it keeps its text (57.30, 1e5).
+NUMBER_VALUE = r'(?<=[^\\]":\s{0,4})(-?[0-9][0-9.eE+-]*)'
+
 
 def _page_facts(pages: DataFrame) -> DataFrame:
     return pages.select(
@@ -49,7 +52,8 @@ def fetch_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     # The per-page facts are checkpointed once, so each body is measured once.
     facts = _page_facts(pages).repartition("fetch_id")
     ok = checkpoint(
-        facts.where(F.col("http_status") == 200)
+        # A 200 response whose body is cut off has no record count and counts as failed.
+        facts.where((F.col("http_status") == 200) & F.col("records").isNotNull())
         .groupBy("fetch_id", "page_offset")
         .agg(
             F.min_by(F.struct("page_id", "records"), F.struct("attempt", "page_id")).alias("_best"),
@@ -136,12 +140,12 @@ def page_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     so each body is parsed where it is read.
     """
     ids = chosen.select("page_id", F.col("page_offset").alias("_offset"))
-    bodies = pages.select("page_id", "fetch_id", "year", "body").join(F.broadcast(ids), "page_id")
+    bodies = pages.select("page_id", "fetch_id", "year", "body").join(ids, "page_id")
     return bodies.select(
         "fetch_id",
         "year",
         F.col("_offset").alias("page_offset"),
-        F.posexplode(F.from_json("body", RECORDS_SCHEMA)).alias("record_index", "record"),
+        F.posexplode(F.from_json(F.regexp_replace("body", NUMBER_VALUE, '"$1"'), RECORDS_SCHEMA)).alias("record_index", "record"),
     )
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -139,7 +140,7 @@ class PagedApiReader(DataSourceReader):
         self.dataset = dataset
         self.year = int(options["year"])
         self.size = int(options.get("page_size", 5000))
-        self.max_pages = int(options.get("max_pages", 500))
+        self.max_pages = int(options["max_pages"]) if options.get("max_pages") else sys.maxsize
         self.tasks = int(options.get("max_concurrency", 4))
         self.scale = float(options.get("backoff_scale", 1.0))
         self.fetch_id = int(options.get("fetch_id") or zlib.crc32(f"{dataset}/{self.year}/{time.time_ns()}".encode()))

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from claimspark.plans.features import mart_ml_features, mart_ml_features_fanout, specialty_benchmarks
+from claimspark.plans.features import mart_ml_features, specialty_benchmarks
 from claimspark.plans.staging import stg_claims_partb
 from tables import part_b_row, success_runs, write_folder
 
@@ -70,7 +70,6 @@ def test_two_states_one_npi(spark, tiny, scratch):
     ]
     folder = write_folder(spark, scratch, tiny, rows, success_runs([2022]))
     assert mart_ml_features(spark, folder).count() == 2
-    assert mart_ml_features_fanout(spark, folder).count() == 4
 
 
 def test_staging_edge_rows(spark, tiny, scratch):
