@@ -20,13 +20,13 @@ from claimspark.config import PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
 from claimspark.operators import contracts
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.sources import api_pages, csv_drops
-from claimspark.sources.landing import append_new, write_year_folders, read_year_folders
+from claimspark.sources.landing import append_new
 from claimspark.session import checkpoint, read_table, spread, store, table_path
 
 
 # Layout version of the stateful tables (raw loads, landing, streams); a new
 # layout starts its own tables instead of appending to old ones.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def source_tag(root: str) -> str:
@@ -226,9 +226,7 @@ def ingest_pulls(spark: SparkSession, root: str, dataset: str, columns: list[str
     store(warnings, f"schema_warnings_{dataset}/{tag}")
     snaps = pulls.snapshots().where(F.col("dataset") == dataset)
     append_new(snaps, table_path(spark, f"schema_snapshots/{tag}"), ["snapshot_id"])
-    landing = table_path(spark, f"landing/{tag}")
-    write_year_folders(records, landing, dataset)
-    landed = read_year_folders(spark, landing, dataset).select("fetch_id", "year", *columns)
+    landed = store(records, f"landing/{tag}/{dataset}", partition_by=["year"])
     append_new(landed, table_path(spark, f"raw_{dataset}_api/{tag}"), ["fetch_id"], partition_by=["year"])
     return landed
 
@@ -256,16 +254,12 @@ def csv_extract_ingest(spark: SparkSession, root: str) -> DataFrame:
     store(csv_drops.bad_lines(drops), f"quarantine_csv_lines/{tag}")
     rows = csv_drops.scan(drops, PART_B_RAW_COLUMNS).join(rejected_files.select("file_name"), "file_name", "left_anti")
     rows = rows.select("file_name", "year", *PART_B_RAW_COLUMNS)
-    landing = table_path(spark, f"landing_csv/{tag}")
-    write_year_folders(rows, landing, "part_b")
-    landed = read_year_folders(spark, landing, "part_b").select("file_name", "year", *PART_B_RAW_COLUMNS)
+    landed = store(rows, f"landing_csv/{tag}/part_b", partition_by=["year"])
     append_new(landed, table_path(spark, f"raw_part_b_csv/{tag}"), ["file_name"], partition_by=["year"])
     return landed
 
 
 def partitioned_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Scanned Part B records written under year=YYYY/part_b/ folders and read back."""
+    """Scanned Part B records written as one folder per claim year and read back."""
     rows = json_pages_scan(spark, root).drop("page_offset", "record_index")
-    landing = table_path(spark, f"landing_scan/{source_tag(root)}")
-    write_year_folders(rows, landing, "part_b")
-    return read_year_folders(spark, landing, "part_b").select(*rows.columns)
+    return store(rows, f"landing_scan/{source_tag(root)}/part_b", partition_by=["year"])

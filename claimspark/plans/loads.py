@@ -9,7 +9,7 @@ load again changes nothing.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,29 +33,41 @@ def extract_run_status(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_status_report(read_table(spark, root, "extract_batches"))
 
 
-def backfill(spark: SparkSession, landed: DataFrame, batches: DataFrame, dataset: str, path: str) -> DataFrame:
+def backfill(
+    spark: SparkSession, landed: DataFrame, batches: DataFrame, dataset: str, path: str, run_dates: tuple[date, date] | None = None
+) -> DataFrame:
     """Make each claim year of the table at ``path`` hold exactly its chosen run's rows.
 
     Only years whose chosen run differs from what the table holds are rewritten.
+    With ``run_dates`` (first and last date) only years whose chosen run has such a
+    run date are brought up to date; the others keep what they hold. Rows of a run
+    that the log no longer calls complete are not returned.
     """
-    chosen = checkpoint(runs.chosen_runs(batches, dataset).select("batch_id", F.col("claim_year").alias("year")))
+    status = runs.run_status(batches).where((F.col("dataset") == dataset) & F.col("is_complete"))
+    complete = checkpoint(status.select("batch_id", F.col("claim_year").alias("year"), "run_date"))
+    chosen = runs.chosen_runs(batches, dataset).select("batch_id", F.col("claim_year").alias("year"))
+    if run_dates is not None:
+        chosen = chosen.join(complete.where(F.col("run_date").between(*run_dates)), ["batch_id", "year"], "left_semi")
+    chosen = checkpoint(chosen)
+    stale = chosen
     if table_exists(spark, path):
-        held = spark.read.parquet(path).select("year", "batch_id").distinct()
-        stale = chosen.join(held, ["year", "batch_id"], "left_anti").select("year")
-    else:
-        stale = chosen.select("year")
-    targets = chosen.join(stale, "year")
-    if targets.limit(1).count() > 0:
-        rows = landed.join(broadcast_if_small(targets), ["batch_id", "year"], "left_semi")
+        held = spark.read.schema(landed.schema).parquet(path).select("year", "batch_id").distinct()
+        stale = chosen.join(held, ["year", "batch_id"], "left_anti")
+    if stale.limit(1).count() > 0:
+        rows = landed.join(stale, ["batch_id", "year"], "left_semi")
         replace_years(rows.select(*landed.columns), path)
-    return spark.read.parquet(path).select(*landed.columns)
+    if not table_exists(spark, path):
+        return landed.limit(0)
+    untouched = complete.select("batch_id", "year").join(chosen.select("year"), "year", "left_anti")
+    valid = chosen.select("batch_id", "year").unionByName(untouched)
+    return spark.read.schema(landed.schema).parquet(path).join(valid, ["batch_id", "year"], "left_semi").select(*landed.columns)
 
 
-def landed_year_backfill(spark: SparkSession, root: str) -> DataFrame:
+def landed_year_backfill(spark: SparkSession, root: str, run_dates: tuple[date, date] | None = None) -> DataFrame:
     """Rebuild the raw Part B table so each claim year holds its newest complete extract."""
     landed = read_table(spark, root, "partb_landed")
     path = table_path(spark, f"raw_part_b/{source_tag(root)}")
-    return backfill(spark, landed, read_table(spark, root, "extract_batches"), "part_b", path)
+    return backfill(spark, landed, read_table(spark, root, "extract_batches"), "part_b", path, run_dates)
 
 
 def raw_append_load(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,5 @@
-"""Landing area and raw tables on Parquet.
+"""Raw tables on Parquet.
 
-* ``write_year_folders`` writes one folder per claim year and dataset
-  (``year=YYYY/<dataset>/``), each replaced as a whole; the driver only loops
-  over the handful of claim years, the rows never pass through it.
 * ``append_new`` appends rows whose key (a pull id, file name or run id) the
   table does not hold yet, so a rerun appends nothing twice.
 * ``replace_years`` overwrites only the given year partitions of a table with
@@ -12,39 +9,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
-def write_year_folders(df: DataFrame, base: str, dataset: str, year_col: str = "year") -> None:
-    """Replace ``<base>/year=YYYY/<dataset>/`` for every year in ``df``.
-
-    The year folders are written by concurrent Spark jobs (one per year), each
-    reading only its year's rows.
-    """
-    years = sorted(r[0] for r in df.select(year_col).distinct().collect() if r[0] is not None)
-
-    def write(year: int) -> None:
-        part = df.where(F.col(year_col) == year).drop(year_col)
-        part.write.mode("overwrite").parquet(f"{base}/year={year}/{dataset}")
-
-    if len(years) <= 1:
-        for year in years:
-            write(year)
-        return
-    with ThreadPoolExecutor(max_workers=min(len(years), 8)) as pool:
-        list(pool.map(write, years))
-
-
-def read_year_folders(spark: SparkSession, base: str, dataset: str, year_col: str = "year") -> DataFrame:
-    df = spark.read.parquet(f"{base}/year=*/{dataset}")
-    year = F.regexp_extract(F.col("_metadata.file_path"), r"/year=([0-9]+)/", 1).cast("int")
-    return df.select("*", year.alias(year_col))
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table can be read at ``path`` (local, HDFS or an object store)."""
     try:

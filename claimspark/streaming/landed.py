@@ -4,11 +4,11 @@ The landing folder is read as a file stream; the checkpoint (in the shared
 folder) records which files were processed, so a stopped job resumes where it
 left off and never loads a file twice.
 
-* ``landed_stream_ingest`` keeps, per micro-batch, the rows of each claim
-  year's newest complete run (the run log is a static table, re-read every
-  batch) and writes them partitioned by (year, epoch) with dynamic partition
-  overwrite. A replayed epoch rewrites only its own partitions, so the sink is
-  idempotent and the table holds every row exactly once.
+* ``landed_stream_ingest`` stores the rows of every run, partitioned by (year,
+  batch_id, epoch) with dynamic partition overwrite. A replayed epoch rewrites
+  only its own partitions, so the table holds every row exactly once. The run
+  that serves a year is chosen when the table is read, so rows may arrive before
+  the run log calls their run complete.
 * ``stream_batch_validation`` keeps running per-run quality counts in the
   streaming state store (one small group per run) and publishes the complete
   result after each batch.
@@ -27,22 +27,19 @@ from claimspark.plans.ingest import source_tag
 from claimspark.session import read_table, table_path
 from claimspark.sources.landing import table_exists
 
-LANDED_FILE = "partb_landed.parquet"
-
-
-def landed_stream(
-    spark: SparkSession, folder: str, glob: str = LANDED_FILE, files_per_batch: int = 1, recursive: bool = False
-) -> DataFrame:
-    """Landed Part B rows of ``folder`` (files matching ``glob``, in subfolders too when
-    ``recursive``) as a stream, at most ``files_per_batch`` new files per micro-batch."""
-    reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", str(recursive).lower())
-    schema = reader.parquet(folder).schema
+def landed_stream(spark: SparkSession, path: str, files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
+    """Landed Part B rows at ``path`` (one Parquet file, or a folder of parts, with its
+    subfolders when ``recursive``) as a stream, at most ``files_per_batch`` new files per
+    micro-batch."""
+    lookup = str(recursive).lower()
+    schema = spark.read.option("recursiveFileLookup", lookup).parquet(path).schema
+    # A stream takes a single file only from a pattern; this one matches just the path itself.
+    pattern = f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", str(recursive).lower())
+        .option("recursiveFileLookup", lookup)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(pattern)
     )
 
 
@@ -54,18 +51,16 @@ def _require_columns(stream: DataFrame, required: list[str]) -> None:
 
 
 def ingest_stream(spark: SparkSession, stream: DataFrame, batches: DataFrame, required: list[str], table: str, checkpoint_dir: str) -> DataFrame:
-    """Run the stream to completion (available-now trigger) and return the raw table."""
+    """Run the stream to completion (available-now trigger) and return the rows of each year's chosen run."""
     _require_columns(stream, required)
     columns = stream.columns
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        chosen = runs.chosen_runs(batches, "part_b").select("batch_id", F.col("claim_year").alias("year"))
-        rows = batch.join(F.broadcast(chosen), ["batch_id", "year"], "left_semi")
         (
-            rows.select(*columns, F.lit(epoch_id).alias("epoch"))
+            batch.select(*columns, F.lit(epoch_id).alias("epoch"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "epoch")
+            .partitionBy("year", "batch_id", "epoch")
             .parquet(table)
         )
 
@@ -74,7 +69,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, batches: DataFrame, re
     chosen = runs.chosen_runs(batches, "part_b").select("batch_id", F.col("claim_year").alias("year"))
     if not table_exists(spark, table):
         return spark.createDataFrame([], stream.schema)
-    stored = spark.read.parquet(table)
+    stored = spark.read.schema(stream.schema).parquet(table)
     return stored.join(F.broadcast(chosen), ["batch_id", "year"], "left_semi").select(*columns)
 
 
@@ -84,7 +79,7 @@ def landed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     required = required_columns(read_table(spark, root, "column_contract"), "part_b")
     return ingest_stream(
         spark,
-        landed_stream(spark, root),
+        landed_stream(spark, f"{root.rstrip('/')}/partb_landed.parquet"),
         read_table(spark, root, "extract_batches"),
         required,
         table_path(spark, f"raw_part_b_stream/{tag}"),
@@ -108,7 +103,7 @@ def stream_batch_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per extract run: rows, rows staging would drop and rows with bad values, counted as rows arrive."""
     tag = source_tag(root)
     mapping = contract_mapping(read_table(spark, root, "column_contract"), "part_b")
-    counts = batch_validation_counts(landed_stream(spark, root), mapping)
+    counts = batch_validation_counts(landed_stream(spark, f"{root.rstrip('/')}/partb_landed.parquet"), mapping)
     table = table_path(spark, f"stream_batch_validation/{tag}")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:

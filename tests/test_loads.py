@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from claimspark.plans.features import mart_ml_features
-from claimspark.plans.loads import landed_year_backfill, mart_incremental_refresh, raw_append_load
+from claimspark.plans.loads import backfill, landed_year_backfill, mart_incremental_refresh, raw_append_load
 from claimspark.plans.staging import current_part_b
 from claimspark.session import read_table, table_path
 from claimspark.plans.ingest import source_tag
 from matching import diff_rows
+from tables import BATCH_SCHEMA, PART_B_SCHEMA, UTC, part_b_row, success_runs
 
 
 def rows(df):
@@ -50,3 +53,21 @@ def test_daily_refresh_publishes_mart_quality_and_freshness(spark, tiny):
     assert {r["check_name"] for r in report.collect()} >= {"check_row_count", "check_unique", "check_freshness"}
     fresh = spark.read.parquet(table_path(spark, f"daily/freshness/{tag}"))
     assert {r["dataset"] for r in fresh.collect()} == {"part_a", "part_b"}
+
+
+def test_backfill_follows_the_run_log(spark, scratch):
+    landed = spark.createDataFrame(
+        [part_b_row(f"part_b_{year}_run", year, "1000000004", "99213", "5", "4", "10", "12", "20") for year in (2020, 2021)], PART_B_SCHEMA
+    )
+    path = f"{scratch}/raw"
+
+    def years(log, **args):
+        return sorted(r["year"] for r in backfill(spark, landed, spark.createDataFrame(log, BATCH_SCHEMA), "part_b", path, **args).collect())
+
+    log = success_runs([2020, 2021])
+    failed = ("part_b_2020_run", "part_b", 2020, date(2024, 6, 1), "backfill", "failed", datetime(2024, 6, 2, tzinfo=UTC))
+    assert years(log[:1]) == []
+    assert years(log, run_dates=(date(2024, 7, 1), date(2024, 7, 2))) == []
+    assert years(log, run_dates=(date(2024, 6, 1), date(2024, 6, 1))) == [2020, 2021]
+    assert years([*log, failed]) == [2021]
+    assert years(log) == [2020, 2021]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from claimspark.plans.staging import current_part_b
 from claimspark.session import read_table
-from claimspark.streaming.landed import batch_validation_counts, ingest_stream, landed_stream
+from claimspark.streaming.landed import batch_validation_counts, ingest_stream, landed_stream, landed_stream_ingest
 from claimspark.operators.staging import contract_mapping
 from matching import diff_rows
+from tables import BATCH_SCHEMA, PART_B_SCHEMA, part_b_row, success_runs, write_folder
 
 REQUIRED = ["rndrng_npi", "rndrng_prvdr_type", "rndrng_prvdr_state_abrvtn", "hcpcs_cd", "tot_srvcs", "avg_mdcr_pymt_amt"]
 
@@ -23,7 +24,7 @@ def test_restart_loads_each_row_once(spark, tiny, scratch):
     table, state = f"{scratch}/raw", f"{scratch}/state"
 
     def run():
-        return ingest_stream(spark, landed_stream(spark, folder, "*.parquet", recursive=True), batches, REQUIRED, table, state)
+        return ingest_stream(spark, landed_stream(spark, folder, recursive=True), batches, REQUIRED, table, state)
 
     run()
     landed.where(~F.col("year").isin(half)).repartition(3).write.parquet(f"{folder}/second")
@@ -39,3 +40,22 @@ def test_running_counts_match_batch_counts(spark, tiny, scratch):
     static = {r["batch_id"]: r for r in batch_validation_counts(landed, mapping).collect()}
     assert sum(r["rows_total"] for r in static.values()) == landed.count()
     assert all(r["rows_dropped"] <= r["rows_total"] for r in static.values())
+
+
+def test_rows_may_arrive_before_their_run_is_complete(spark, scratch):
+    rows = [part_b_row(f"part_b_{year}_run", year, "1000000004", "99213", "5", "4", "10", "12", "20") for year in (2020, 2021)]
+    spark.createDataFrame(rows, PART_B_SCHEMA).write.parquet(f"{scratch}/landed")
+    log = success_runs([2020, 2021])
+
+    def years(log):
+        stream, batches = landed_stream(spark, f"{scratch}/landed"), spark.createDataFrame(log, BATCH_SCHEMA)
+        return sorted(r["year"] for r in ingest_stream(spark, stream, batches, REQUIRED, f"{scratch}/raw", f"{scratch}/state").collect())
+
+    assert years(log[:3]) == [2020]
+    assert years(log) == [2020, 2021]
+
+
+def test_landed_table_may_be_a_folder_of_parts(spark, tiny, scratch):
+    rows = [part_b_row("part_b_2020_run", 2020, str(n), "99213", "5", "4", "10", "12", "20") for n in range(20)]
+    folder = write_folder(spark, f"{scratch}/tables", tiny, rows, success_runs([2020]))
+    assert landed_stream_ingest(spark, folder).count() == 20
