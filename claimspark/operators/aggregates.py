@@ -1,11 +1,7 @@
 """Aggregation operators that need more than one built-in aggregate.
 
-``exact_median`` finds an exact interpolated median per group without ever
-holding a group in one task: the values are range-partitioned and sorted across
-the whole cluster (a hot group spreads over many partitions), each row's global
-position is known from per-partition counts, and only the one or two rows at the
-middle positions are picked out. The per-partition counts form a table of at
-most (groups + partitions) rows.
+Medians and ranks share ``rows_before``, which sorts the distinct values over the
+whole cluster, so that no group is ever held by one task.
 """
 
 from __future__ import annotations
@@ -19,16 +15,6 @@ from claimspark.functions.ratios import deviation
 
 from claimspark.session import checkpoint
 
-# Largest number of target rows that is broadcast to pick the middle values;
-# beyond it the pick is a shuffled join.
-BROADCAST_TARGET_ROWS = 2_000_000
-
-# Largest group (in values) whose median is taken by the built-in in-task
-# percentile aggregate; larger groups use the distributed sorted selection.
-IN_TASK_MEDIAN_MAX_VALUES = 200_000
-
-_PID_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on keys where NULL matches NULL (a NULL group is a group of its own)."""
@@ -38,65 +24,60 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def exact_median(
-    df: DataFrame, keys: list[str], value: str | Column, name: str = "median", largest_group: int | None = None
-) -> DataFrame:
+def rows_before(df: DataFrame, keys: list[str], value: str, descending: bool = False) -> DataFrame:
+    """Each distinct ``value`` of a group with its place in the group's order.
+
+    Returns keys, ``value``, ``_rows`` (rows with that value), ``_before`` (rows
+    sorted before it) and ``_total`` (rows of the group). NULLs come first, or last
+    when ``descending``; NULL keys form their own group.
+
+    Equal values are counted into one row first. The rest is sorted over the whole
+    cluster: a large group spans many partitions, and the totals of its earlier
+    partitions are added to the counts within each.
+    """
+    by_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    spread = counted.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], by_value)
+    placed = checkpoint(spread.withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    parts = placed.groupBy(*keys, "_part").agg(F.sum("_rows").alias("_part_rows"))
+    parts = parts.select(
+        *keys,
+        "_part",
+        F.coalesce(F.sum("_part_rows").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.sum("_part_rows").over(group).alias("_total"),
+    )
+    within = Window.partitionBy(*keys, "_part").orderBy(by_value).rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("_within", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
+    return null_safe_join(placed, parts, [*keys, "_part"]).select(
+        *keys, value, "_rows", (F.col("_earlier") + F.col("_within")).alias("_before"), "_total"
+    )
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
     """Exact median of ``value`` per group of ``keys``: with the n non-NULL values sorted,
     the value at 0-based position (n-1)/2, interpolated halfway between the two
     neighbours when that position is fractional. NULL keys form their own group.
 
-    The largest group's size (measured here unless the caller passes it) picks
-    the plan: groups of at most ``IN_TASK_MEDIAN_MAX_VALUES`` values use the
-    built-in exact ``percentile`` aggregate, whose per-group state is bounded by
-    that size; otherwise ``sorted_median`` spreads every group over the cluster.
-
     Returns one row per group with at least one non-NULL value: keys and ``name``.
     """
-    val = F.col(value) if isinstance(value, str) else value
-    if largest_group is None:
-        sizes = df.groupBy(*keys).agg(F.count(val).alias("_n"))
-        largest_group = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest_group <= IN_TASK_MEDIAN_MAX_VALUES:
-        med = df.where(val.isNotNull()).groupBy(*keys).agg(F.percentile(val.cast("double"), 0.5).alias(name))
-        return med
-    return sorted_median(df, keys, val, name)
-
-
-def sorted_median(df: DataFrame, keys: list[str], value: str | Column, name: str = "median") -> DataFrame:
-    """Exact median by a cluster-wide sort: no group is ever held by one task."""
-    val = F.col(value) if isinstance(value, str) else value
-    base = df.select(*[F.col(k) for k in keys], val.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
-    indexed = checkpoint(
-        base.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    pid = F.shiftrightunsigned(F.col("_pos"), _PID_SHIFT)
-    blocks = indexed.groupBy(*keys, pid.alias("_pid")).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
-    )
-    in_group = Window.partitionBy(*keys)
-    before = in_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "*",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(in_group).alias("_n"),
-    )
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
-
-    def pick(target: Column) -> Column:
-        inside = (target >= F.col("_offset")) & (target < F.col("_offset") + F.col("_cnt"))
-        return F.when(inside, F.col("_first") + (target - F.col("_offset")))
-
-    targets = blocks.select(F.explode(F.array(pick(lo), pick(hi))).alias("_pos")).where(F.col("_pos").isNotNull()).distinct()
-    n_targets = targets.count()
-    if n_targets <= BROADCAST_TARGET_ROWS:
-        targets = F.broadcast(targets)
-    middle = indexed.join(targets, "_pos", "left_semi")
-    picked = middle.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    return picked.select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias(name))
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    middle = (F.col("_total") - 1) / 2
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("_before")) & (position < F.col("_before") + F.col("_rows")), F.col("_v")))
+
+    found = rows_before(values, keys, "_v").groupBy(*keys).agg(value_at(F.floor(middle)).alias("_lo"), value_at(F.ceil(middle)).alias("_hi"))
+    return found.select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias(name))
+
+
+def ranks(df: DataFrame, group: list[str], metric: str, name: str = "rank_in_specialty") -> DataFrame:
+    """(group, metric, name): the rank of each metric value within its group, descending.
+
+    The rank is 1 + the number of greater values; equal values share one, and NULL
+    comes after every other value. Join it back with ``null_safe_join``.
+    """
+    return rows_before(df, group, metric, descending=True).select(*group, metric, (F.col("_before") + 1).cast("int").alias(name))
 
 
 def group_moments(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimspark.config import OUTLIER_K
 from claimspark.functions.keys import surrogate_key
 from claimspark.functions.ratios import beyond, deviation, safe_ratio, z_score
-from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_join
+from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_join, ranks, rows_before
 from claimspark.operators.joins import broadcast_if_small, skew_split_join
 from claimspark.session import checkpoint
 
@@ -64,13 +64,11 @@ def procedure_benchmarks(staged: DataFrame) -> DataFrame:
     moments = checkpoint(
         levels.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("rows_count"),
-            F.count("payment").alias("_values"),
             (F.sum("payment") / F.count("payment")).alias("mean_payment"),
             deviation(F.col("payment")).alias("stddev_payment"),
         )
     )
-    largest = moments.agg(F.max("_values")).first()[0] or 0
-    median = exact_median(levels, keys, "payment", "median_payment", largest)
+    median = exact_median(levels, keys, "payment", "median_payment")
     return null_safe_join(moments, median, keys, "left").select(
         *keys, "rows_count", "mean_payment", "median_payment", "stddev_payment"
     )
@@ -334,9 +332,9 @@ def provider_utilization(staged: DataFrame, providers: DataFrame) -> DataFrame:
         F.col("provider_specialty").alias("specialty"),
         F.col("provider_state").alias("state"),
     )
-    joined = agg.join(ref, "provider_npi", "left")
-    w = Window.partitionBy("specialty").orderBy(F.col("total_allowed_amount").desc_nulls_last())
-    return joined.select(
+    joined = checkpoint(agg.join(ref, "provider_npi", "left"))
+    ranked = ranks(joined, ["specialty"], "total_allowed_amount")
+    return null_safe_join(joined, ranked, ["specialty", "total_allowed_amount"]).select(
         "provider_npi",
         "provider_name",
         "specialty",
@@ -345,7 +343,7 @@ def provider_utilization(staged: DataFrame, providers: DataFrame) -> DataFrame:
         "total_allowed_amount",
         safe_ratio(F.col("_paid"), F.col("total_claims")).alias("avg_payment_per_claim"),
         "unique_procedures",
-        F.rank().over(w).cast("int").alias("rank_in_specialty"),
+        "rank_in_specialty",
     )
 
 
@@ -392,12 +390,12 @@ def payment_percentile_in_specialty(stats: DataFrame) -> DataFrame:
 
     percentile = (number of peers with a smaller mean) / (peers - 1); 0 for the
     cheapest, 1 for the most expensive, NULL for a NULL specialty or a group of
-    one. The window runs over provider-level rows of one specialty-year.
+    one.
     """
-    w = Window.partitionBy("provider_specialty", "claim_year").orderBy("avg_payment")
-    pct = F.when(F.col("provider_specialty").isNotNull(), F.percent_rank().over(w))
-    peers = F.count(F.lit(1)).over(Window.partitionBy("provider_specialty", "claim_year"))
-    return stats.select(
+    keys = ["provider_specialty", "claim_year"]
+    peers = F.col("_total")
+    pct = F.when(F.col("provider_specialty").isNotNull(), F.col("_before") / (peers - 1))
+    return null_safe_join(stats, rows_before(stats, keys, "avg_payment"), [*keys, "avg_payment"]).select(
         "provider_npi",
         "provider_name",
         "provider_specialty",

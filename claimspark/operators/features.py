@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimspark.config import AS_OF, OUTLIER_K
 from claimspark.functions.ratios import beyond, growth, safe_ratio, z_score
-from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_join
+from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_join, ranks
 from claimspark.session import checkpoint
 
 PROVIDER_KEYS = ["provider_npi", "provider_name", "provider_specialty", "provider_state", "claim_year"]
@@ -115,13 +115,11 @@ def specialty_benchmarks(stats: DataFrame) -> DataFrame:
     moments = checkpoint(
         stats.groupBy(*PEER_KEYS).agg(
             F.count(F.lit(1)).alias("provider_rows"),
-            F.count("avg_payment").alias("_values"),
             (F.sum("avg_payment") / F.count("avg_payment")).alias("specialty_avg_payment"),
             F.stddev_samp("avg_payment").alias("specialty_stddev_payment"),
         )
     )
-    largest = moments.agg(F.max("_values")).first()[0] or 0
-    median = exact_median(stats, PEER_KEYS, "avg_payment", "specialty_median_payment", largest)
+    median = exact_median(stats, PEER_KEYS, "avg_payment", "specialty_median_payment")
     return null_safe_join(moments, median, PEER_KEYS, "left").select(
         *PEER_KEYS,
         "provider_rows",
@@ -200,12 +198,7 @@ def feature_mart(
     grown = with_npi_growth(stats)
     extra = []
     if extended:
-        rank = rank_within(grown, PEER_KEYS, "total_allowed_amount")
-        grown = grown.select(
-            "*",
-            F.when(F.col("provider_specialty").isNotNull(), rank).alias("rank_in_specialty"),
-            years_active_column().alias("years_active"),
-        )
+        grown = with_specialty_rank(grown.select("*", years_active_column().alias("years_active")), stats)
         extra = ["rank_in_specialty", "years_active"]
     peers = benchmarks.select(
         "provider_specialty", "claim_year", "specialty_avg_payment", "specialty_stddev_payment", "specialty_median_payment"
@@ -236,15 +229,11 @@ def feature_mart(
     )
 
 
-def rank_within(df: DataFrame, group: list[str], metric: str, name: str = "rank_in_specialty"):
-    """Rank by ``metric`` descending within ``group``: 1 + the number of greater values,
-    equal values sharing a rank, NULL metrics after every non-NULL one.
-
-    The window partitions provider-level rows (one per provider and group), so a
-    partition is bounded by the number of providers of one group, not by claims.
-    """
-    w = Window.partitionBy(*group).orderBy(F.col(metric).desc_nulls_last())
-    return F.rank().over(w).cast("int").alias(name)
+def with_specialty_rank(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add rank_in_specialty: the place of a provider-year by total allowed amount within its
+    specialty and year (NULL without a specialty)."""
+    ranked = ranks(stats.where(F.col("provider_specialty").isNotNull()), PEER_KEYS, "total_allowed_amount")
+    return null_safe_join(rows, ranked, [*PEER_KEYS, "total_allowed_amount"])
 
 
 def years_active_column():

@@ -104,12 +104,7 @@ def provider_outliers(spark: SparkSession, root: str) -> DataFrame:
 def rank_in_specialty(spark: SparkSession, root: str) -> DataFrame:
     """Provider-years ranked by total allowed amount within specialty and year."""
     stats = build_provider_stats(spark, root)
-    rank = features.rank_within(stats, ["provider_specialty", "claim_year"], "total_allowed_amount")
-    return stats.select(
-        *features.PROVIDER_KEYS,
-        "total_allowed_amount",
-        F.when(F.col("provider_specialty").isNotNull(), rank).alias("rank_in_specialty"),
-    )
+    return features.with_specialty_rank(stats.select(*features.PROVIDER_KEYS, "total_allowed_amount"), stats)
 
 
 def years_active(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact medians against brute force, on both plans (in-task and distributed)."""
+"""Exact medians and ranks against brute force."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import statistics
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimspark.operators.aggregates import exact_median, sorted_median
+from claimspark.operators.aggregates import exact_median, null_safe_join, ranks
 
 
 def brute(rows):
@@ -31,28 +31,38 @@ ROWS = st.lists(
 def test_medians_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     expected = brute(rows)
-    for fn in (exact_median, sorted_median):
-        got = {r["g"]: r["m"] for r in fn(df, ["g"], "v", "m").collect()}
-        assert got.keys() == expected.keys()
-        for g, m in expected.items():
-            assert abs(got[g] - m) < 1e-9, (fn.__name__, g, got[g], m)
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m").collect()}
+    assert got.keys() == expected.keys()
+    for g, m in expected.items():
+        assert abs(got[g] - m) < 1e-9, (g, got[g], m)
+
+
+@settings(max_examples=5, deadline=None)
+@given(ROWS)
+def test_ranks_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = sorted(map(repr, map(tuple, null_safe_join(df, ranks(df, ["g"], "v", "r"), ["g", "v"]).collect())))
+    low = float("-inf")
+    greater = [sum(h == g and (low if w is None else w) > (low if v is None else v) for h, w in rows) for g, v in rows]
+    assert got == sorted(repr((g, v, n + 1)) for (g, v), n in zip(rows, greater))
 
 
 def test_distributed_median_spreads_a_hot_group(spark):
     rows = [("hot", float(i)) for i in range(5000)] + [("cold", 1.0), ("cold", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
-    got = {r["g"]: r["m"] for r in sorted_median(df, ["g"], "v", "m").collect()}
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m").collect()}
     assert got == {"hot": 2499.5, "cold": 1.5}
 
 
-def test_both_median_plans_agree_on_procedure_benchmarks(spark, tiny, monkeypatch):
-    from claimspark.operators import aggregates
-    from claimspark.plans.marts import mart_procedure_benchmarks
+def test_medians_match_the_built_in_aggregate_on_payments(spark, tiny):
+    from pyspark.sql import functions as F
 
-    in_task = [tuple(r) for r in mart_procedure_benchmarks(spark, tiny).collect()]
-    monkeypatch.setattr(aggregates, "IN_TASK_MEDIAN_MAX_VALUES", 0)
-    distributed = [tuple(r) for r in mart_procedure_benchmarks(spark, tiny).collect()]
+    from claimspark.plans.marts import mart_procedure_benchmarks
+    from claimspark.plans.staging import staged_partb
     from matching import diff_rows
 
-    ok, msg = diff_rows(in_task, distributed)
+    keys = ["hcpcs_code", "claim_year"]
+    found = mart_procedure_benchmarks(spark, tiny).where("level = 'national'").select(*keys, "median_payment")
+    built_in = staged_partb(spark, tiny).groupBy(*keys).agg(F.percentile(F.col("avg_medicare_payment").cast("double"), 0.5))
+    ok, msg = diff_rows([tuple(r) for r in found.collect()], [tuple(r) for r in built_in.collect()])
     assert ok, msg
