@@ -122,19 +122,21 @@ def repeated_ranges(texts: DataFrame, length: int, window: int) -> DataFrame:
             first, last = known[begins], known[np.append(begins[1:], len(known)) - 1] if len(known) else known
             fresh = np.flatnonzero(~later)
             rows = np.concatenate([first, fresh])
-            # Ranges need no comparison, so they are spread evenly instead of by their hash.
-            high[first] = mix(ids[owner[first]].view(np.uint64) * FACTOR + place[first].astype(np.uint64)).view(np.int64)
-            stop = pa.array(np.concatenate([place[last] + window, place[fresh]]), pa.int64(), mask=np.arange(len(rows)) >= len(first))
-            columns = [pa.array(high[rows]), pa.array(ids[owner[rows]]), pa.array(low[rows] << 32 | place[rows]), stop]
-            yield pa.RecordBatch.from_arrays(columns, ["high", "doc_id", "place", "stop"])
-
-    # The upper half of a place is the rest of the window's hash, the lower half its first word.
-    rows = texts.mapInArrow(windows, "high long, doc_id long, place long, stop long")
+            # Ranges need no comparison: they hold their words in place of the hash, and a
+            # negative place that spreads them evenly.
+            spread = mix(ids[owner[first]].view(np.uint64) * FACTOR + place[first].astype(np.uint64))
+            places = low << 32 | place
+            places[first] = (spread | np.uint64(1 << 63)).view(np.int64)
+            high[first] = place[first] << 32 | place[last] + window
+            columns = [pa.array(high[rows]), pa.array(ids[owner[rows]]), pa.array(places[rows])]
+            yield pa.RecordBatch.from_arrays(columns, ["high", "doc_id", "place"])
+
+    # The upper half of a window's place is the rest of its hash, the lower half its first word.
+    rows = texts.mapInArrow(windows, "high long, doc_id long, place long")
     same = Window.partitionBy("high", F.shiftright("place", 32))
-    earlier = F.rank().over(same.orderBy(F.col("stop").isNotNull(), "doc_id", "place"))
+    found = rows.withColumn("rank", F.rank().over(same.orderBy("doc_id", "place"))).where("place < 0 OR rank > 1")
     start = F.col("place").bitwiseAND(2**32 - 1)
-    found = rows.withColumn("rank", earlier).where("stop IS NOT NULL OR rank > 1")
-    found = found.select("doc_id", (F.shiftleft(start, 32) + F.coalesce("stop", start + window)).alias("range"))
+    found = found.select("doc_id", F.when(F.col("place") < 0, F.col("high")).otherwise(F.shiftleft(start, 32) + start + window).alias("range"))
     return found.groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
 
 
