@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Values of a group that differ by less than this share of their size are equal.
+EQUAL_WITHIN = 1e-12
+
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, NULL unless the denominator is > 0."""
@@ -30,6 +33,9 @@ def deviation(value: Column) -> Column:
     """Sample deviation of a group (an aggregate): exactly 0 when all values are equal.
 
     Merging partial results of equal values can leave a tiny deviation, which
-    would turn rounding noise into outliers.
+    would turn rounding noise into outliers. Means of equal amounts can differ in
+    their last digit, so values that close count as equal.
     """
-    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, F.lit(0.0))
+    spread = F.max(value) - F.min(value)
+    noise = F.greatest(F.abs(F.max(value)), F.abs(F.min(value))) * EQUAL_WITHIN
+    return F.when(spread > noise, F.stddev_samp(value)).when(F.count(value) > 1, F.lit(0.0))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.config import AS_OF, OUTLIER_K
-from claimspark.functions.ratios import beyond, growth, safe_ratio, z_score
+from claimspark.functions.ratios import beyond, deviation, growth, safe_ratio, z_score
 from claimspark.operators.aggregates import exact_mean, exact_median, null_safe_join, ranks
 from claimspark.session import checkpoint
 
@@ -80,7 +80,7 @@ def provider_statistics(staged: DataFrame) -> DataFrame:
         F.sum("total_beneficiaries").cast("bigint").alias("total_beneficiaries"),
         exact_mean(services).alias("avg_services_per_procedure"),
         exact_mean(payment).alias("avg_payment"),
-        F.stddev_samp(payment.cast("double")).alias("stddev_payment"),
+        deviation(payment.cast("double")).alias("stddev_payment"),
         F.min(payment).alias("min_payment"),
         F.max(payment).alias("max_payment"),
         exact_mean("avg_medicare_allowed_amount").alias("avg_allowed_amount"),
@@ -110,15 +110,18 @@ def provider_statistics(staged: DataFrame) -> DataFrame:
     )
 
 
+def peer_moments(stats: DataFrame) -> DataFrame:
+    """Mean and deviation of provider mean payments per specialty-year."""
+    return stats.groupBy(*PEER_KEYS).agg(
+        F.count(F.lit(1)).alias("provider_rows"),
+        (F.sum("avg_payment") / F.count("avg_payment")).alias("specialty_avg_payment"),
+        deviation(F.col("avg_payment")).alias("specialty_stddev_payment"),
+    )
+
+
 def specialty_benchmarks(stats: DataFrame) -> DataFrame:
     """Peer statistics of provider mean payments per specialty-year (NULL specialty is a group)."""
-    moments = checkpoint(
-        stats.groupBy(*PEER_KEYS).agg(
-            F.count(F.lit(1)).alias("provider_rows"),
-            (F.sum("avg_payment") / F.count("avg_payment")).alias("specialty_avg_payment"),
-            F.stddev_samp("avg_payment").alias("specialty_stddev_payment"),
-        )
-    )
+    moments = checkpoint(peer_moments(stats))
     median = exact_median(stats, PEER_KEYS, "avg_payment", "specialty_median_payment")
     return null_safe_join(moments, median, PEER_KEYS, "left").select(
         *PEER_KEYS,

@@ -31,38 +31,19 @@ def table_profile(df: DataFrame) -> DataFrame:
 def correlations(df: DataFrame, features: list[str]) -> DataFrame:
     """Pearson correlation of every feature pair over rows where both are non-NULL.
 
-    Each row emits one (pair, x, y) entry per pair it completes; a single
-    aggregation keyed by pair (map-side combined, one partial row per pair and
-    task) then gives the count, the correlation and the ranges. A pair with
-    fewer than two complete rows, or with a feature constant over them, gets
-    NULL; a pair with no complete row still gets its row.
+    One aggregation over the rows holds all pairs, so each task sends a single
+    partial row. A pair with fewer than two complete rows, or with a feature
+    constant over them, gets NULL; a pair with no complete row still gets its row.
     """
     pairs = list(combinations(features, 2))
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("feature_a"),
-                F.lit(b).alias("feature_b"),
-                F.col(a).cast("double").alias("x"),
-                F.col(b).cast("double").alias("y"),
-            )
-            for a, b in pairs
-        ]
-    )
-    complete = df.select(F.inline(F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())))
-    stats = complete.groupBy("feature_a", "feature_b").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.corr("x", "y").alias("_r"),
-        (F.min("x") == F.max("x")).alias("_cx"),
-        (F.min("y") == F.max("y")).alias("_cy"),
-    )
-    order = df.sparkSession.createDataFrame(
-        [(a, b, i) for i, (a, b) in enumerate(pairs)], "feature_a string, feature_b string, _order int"
-    )
-    joined = order.join(F.broadcast(stats), ["feature_a", "feature_b"], "left")
-    return joined.orderBy("_order").select(
-        "feature_a",
-        "feature_b",
-        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
-        F.when((F.col("pairs") >= 2) & ~F.col("_cx") & ~F.col("_cy"), F.col("_r")).alias("correlation"),
-    )
+    rows = df.select(*[F.col(name).cast("double").alias(name) for name in features])
+
+    def facts(a: str, b: str):
+        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        return F.struct(
+            F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.count(x).alias("pairs"), F.when(varies, F.corr(x, y)).alias("correlation")
+        )
+
+    found = rows.agg(*[facts(a, b).alias(f"_{i}") for i, (a, b) in enumerate(pairs)])
+    return found.select(F.inline(F.array(*[F.col(f"_{i}") for i in range(len(pairs))])))

@@ -71,6 +71,17 @@ def chosen_runs(batches: DataFrame, dataset: str | None = None) -> DataFrame:
     )
 
 
+def runs_before(batches: DataFrame, dataset: str) -> DataFrame:
+    """The complete run before the chosen one of each claim year: batch_id, claim_year.
+
+    A year with a single complete run keeps that one.
+    """
+    complete = run_status(batches).where(F.col("is_complete") & (F.col("dataset") == dataset))
+    newest = F.sort_array(F.collect_list(F.struct("status_logged_at", "batch_id")), asc=False)
+    ordered = complete.groupBy("claim_year").agg(newest.alias("_runs"))
+    return ordered.select(F.coalesce(F.get("_runs", F.lit(1)), F.get("_runs", F.lit(0)))["batch_id"].alias("batch_id"), "claim_year")
+
+
 def run_status_report(batches: DataFrame) -> DataFrame:
     """run_status plus is_chosen: whether the run is the one its dataset-year uses."""
     status = run_status(batches)
@@ -90,12 +101,17 @@ def run_status_report(batches: DataFrame) -> DataFrame:
 
 
 def current_rows(landed: DataFrame, batches: DataFrame, dataset: str) -> DataFrame:
-    """Landed rows of each claim year's chosen run, all columns unchanged, repeats kept.
+    """Landed rows of each claim year's chosen run, all columns unchanged, repeats kept."""
+    return rows_of(landed, chosen_runs(batches, dataset))
+
+
+def rows_of(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Landed rows of the given runs (batch_id, claim_year).
 
     The join matches the row's year as well as its batch, so a table partitioned
     by year is pruned to the chosen years at run time.
     """
-    chosen = chosen_runs(batches, dataset).select(
+    chosen = runs.select(
         F.col("batch_id").alias("_chosen_batch"), F.col("claim_year").alias("_chosen_year")
     )
     cond = (landed["batch_id"] == chosen["_chosen_batch"]) & (landed["year"] == chosen["_chosen_year"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimspark.plans import features, ingest, loads, marts, models, profiles, quality, staging
+from claimspark.plans import features, ingest, loads, marts, models, profiles, quality, reviews, run_dates, staging
 from claimspark.streaming import landed
 
 JOBS = {
@@ -72,6 +72,12 @@ JOBS = {
         landed.stream_batch_validation,
         profiles.table_profile,
         profiles.feature_correlation,
+        reviews.provider_specialty_history,
+        reviews.mart_hospital_benchmarks,
+        reviews.spending_growth_drivers,
+        reviews.practice_specialty_match,
+        reviews.mart_revision_impact,
+        run_dates.run_date_backfill,
         models.cost_prediction_model,
         models.utilization_anomaly_model,
     ]

@@ -11,15 +11,16 @@ lands nothing twice.
 from __future__ import annotations
 
 import hashlib
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.config import PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
+from claimspark.config import MAX_PAGES, PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
 from claimspark.operators import contracts
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.sources import api_pages, csv_drops
+from claimspark.sources.paged_api import PagedApiSource, read_pull
 from claimspark.sources.landing import append_new
 from claimspark.session import checkpoint, read_table, spread, store, table_path
 
@@ -38,22 +39,34 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "api_pages"))
 
 
+def live_pages(spark: SparkSession, urls: dict[str, str], years: list[int], source: type = PagedApiSource, **options) -> DataFrame:
+    """Pull the claim years of each dataset (name to address) from the service and store the answers.
+
+    Every pull is made once; the stored answers have the layout of ``api_pages``.
+    A pull without records raises an error that names its dataset and year.
+    """
+    pulls = [read_pull(spark, dataset, year, source, url=url, **options) for dataset, url in urls.items() for year in years]
+    return store(reduce(DataFrame.unionByName, pulls), "pulled_pages")
+
+
 class Pulls:
     """The paginated pulls of one input folder, each derived table computed once per job.
 
     Pages are parsed once into checkpointed records; page choice, observed
-    columns and validation all reuse them.
+    columns and validation all reuse them. ``pages`` gives other pages than the
+    folder's recorded ones, for example those of ``live_pages``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, pages: DataFrame | None = None, max_pages: int | None = MAX_PAGES):
         self.spark = spark
         self.root = root
-        self.pages = _pages(spark, root)
+        self.pages = pages if pages is not None else _pages(spark, root)
+        self.max_pages = max_pages
         self.contract = read_table(spark, root, "column_contract")
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return checkpoint(api_pages.fetch_pages(self.pages))
+        return checkpoint(api_pages.fetch_pages(self.pages, self.max_pages))
 
     @cached_property
     def audit(self) -> DataFrame:

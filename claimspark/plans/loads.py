@@ -151,12 +151,14 @@ def mart_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return stored.where(F.col("claim_year").isin(affected)) if affected else stored.limit(0)
 
 
-def claims_daily_refresh(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+def claims_daily_refresh(spark: SparkSession, root: str, as_of: datetime = AS_OF, pages: DataFrame | None = None) -> DataFrame:
     """The daily run: ingest Part A then Part B, load raw tables, stage, build the mart,
     test it and check freshness; returns the published feature mart.
+
+    ``pages`` are the answers of live pulls; without them the recorded ones are ingested.
     """
     tag = source_tag(root)
-    pulls = Pulls(spark, root)
+    pulls = Pulls(spark, root, pages)
     ingest_pulls(spark, root, "part_a", PART_A_RAW_COLUMNS, pulls)
     ingest_pulls(spark, root, "part_b", PART_B_RAW_COLUMNS, pulls)
     batches = read_table(spark, root, "extract_batches")

@@ -43,9 +43,9 @@ def _page_facts(pages: DataFrame) -> DataFrame:
     )
 
 
-def fetch_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+def fetch_pages(pages: DataFrame, max_pages: int | None = MAX_PAGES) -> DataFrame:
     """Pages chosen for each complete fetch: fetch_id, dataset, year, page_offset, page_id,
-    records, is_last. Incomplete fetches yield no rows."""
+    records, is_last. Incomplete fetches yield no rows. ``max_pages`` of None sets no limit."""
     # One shuffle by pull: every grouping and join below is keyed by fetch_id
     # first, so they all reuse this partitioning. A pull has at most a few
     # requests per page and a bounded number of pages, and bodies are not moved.
@@ -83,7 +83,7 @@ def fetch_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         .where(
             (F.col("_n") == F.col("_stop") / F.col("_size") + 1)
             & (F.col("_odd") == 0)
-            & (F.col("_n") <= F.lit(max_pages))
+            & (F.lit(True) if max_pages is None else F.col("_n") <= F.lit(max_pages))
         )
         .select("fetch_id")
     )

@@ -11,19 +11,16 @@ Requests follow the service's rules: ``filter[year]``, ``size`` and ``offset``
 parameters; a rate-limit answer (429) waits for its ``Retry-After`` (30 s when
 absent); timeouts, connection errors and 5xx answers are retried with
 exponential waits clamped to 4-60 s; up to 5 attempts per page; other HTTP
-errors fail the read. A pull needing more than ``max_pages`` pages raises
+errors fail the read. A pull without records fails as well. A pull needing more than ``max_pages`` pages raises
 instead of being cut short.
 
-Transports: ``http`` (``url`` option, standard library client) and ``files``,
-which replays recorded responses from a folder: ``<offset>.json`` holds a page
-body, ``<offset>-<attempt>.json`` a full response ``{"status", "retry_after",
-"body"}`` for that attempt, and a missing offset is an empty page.
+Requests go to the ``url`` option by HTTP; a subclass of ``PagedApiSource`` may
+bring another ``transport``.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import sys
 import time
 import urllib.error
@@ -55,25 +52,6 @@ class Response:
     body: str | None
 
 
-class FileTransport:
-    """Replays recorded responses of one pull from a folder."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def get(self, offset: int, size: int, year: int, attempt: int) -> Response:
-        full = os.path.join(self.folder, f"{offset}-{attempt}.json")
-        if os.path.exists(full):
-            with open(full, encoding="utf-8") as fh:
-                rec = json.load(fh)
-            return Response(rec.get("status"), rec.get("retry_after"), rec.get("body"))
-        page = os.path.join(self.folder, f"{offset}.json")
-        if os.path.exists(page):
-            with open(page, encoding="utf-8") as fh:
-                return Response(200, None, fh.read())
-        return Response(200, None, "[]")
-
-
 class HttpTransport:
     """GET requests against the extract service's data endpoint."""
 
@@ -92,15 +70,6 @@ class HttpTransport:
             return Response(None, None, None)
 
 
-def make_transport(options: dict):
-    kind = options.get("transport", "http")
-    if kind == "files":
-        return FileTransport(options["path"])
-    if kind == "http":
-        return HttpTransport(options["url"])
-    raise ValueError(f"unknown transport {kind!r}")
-
-
 def page_id(fetch_id: int, page_index: int, attempt: int) -> int:
     return (fetch_id << 32) | (page_index << 8) | attempt
 
@@ -132,11 +101,11 @@ class PageRange(InputPartition):
 
 
 class PagedApiReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, transport):
         dataset = options.get("dataset")
         if dataset not in DATASETS:
             raise KeyError(f"unknown dataset {dataset!r}")
-        self.options = options
+        self.transport = transport
         self.dataset = dataset
         self.year = int(options["year"])
         self.size = int(options.get("page_size", 5000))
@@ -145,17 +114,18 @@ class PagedApiReader(DataSourceReader):
         self.scale = float(options.get("backoff_scale", 1.0))
         self.fetch_id = int(options.get("fetch_id") or zlib.crc32(f"{dataset}/{self.year}/{time.time_ns()}".encode()))
 
-    def _records(self, transport, index):
-        return fetch_page(transport, self.fetch_id, self.dataset, self.year, index, self.size, self.scale, [])
+    def _records(self, index):
+        return fetch_page(self.transport, self.fetch_id, self.dataset, self.year, index, self.size, self.scale, [])
 
     def _last_page(self) -> int:
         """Index of the first short page: doubling probe, then bisection."""
-        transport = make_transport(self.options)
         full, probe = -1, 0
         while True:
-            n = self._records(transport, probe)
+            n = self._records(probe)
             if n is None:
                 return probe
+            if n == 0 and probe == 0:
+                raise ValueError(f"pull of {self.dataset} {self.year} returned no records")
             if n < self.size:
                 break
             full = probe
@@ -165,7 +135,7 @@ class PagedApiReader(DataSourceReader):
         lo, hi = full, probe
         while hi - lo > 1:
             mid = (lo + hi) // 2
-            n = self._records(transport, mid)
+            n = self._records(mid)
             if n is not None and n >= self.size:
                 lo = mid
             else:
@@ -181,10 +151,9 @@ class PagedApiReader(DataSourceReader):
         return [PageRange(i, min(i + step, count) - 1) for i in range(0, count, step)]
 
     def read(self, partition: PageRange):
-        transport = make_transport(self.options)
         for index in range(partition.first, partition.last + 1):
             rows: list = []
-            n = fetch_page(transport, self.fetch_id, self.dataset, self.year, index, self.size, self.scale, rows)
+            n = fetch_page(self.transport, self.fetch_id, self.dataset, self.year, index, self.size, self.scale, rows)
             yield from rows
             if n is None or n < self.size:
                 break
@@ -201,13 +170,17 @@ class PagedApiSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return PagedApiReader(dict(self.options))
+        return PagedApiReader(dict(self.options), self.transport())
+
+    def transport(self):
+        """What answers the requests: an object with the ``get`` of ``HttpTransport``."""
+        return HttpTransport(self.options["url"])
 
 
-def read_pull(spark, dataset: str, year: int, **options):
+def read_pull(spark, dataset: str, year: int, source: type[PagedApiSource] = PagedApiSource, **options):
     """One pull as request rows in the api_pages layout."""
-    spark.dataSource.register(PagedApiSource)
-    reader = spark.read.format("paged_api").option("dataset", dataset).option("year", year)
+    spark.dataSource.register(source)
+    reader = spark.read.format(source.name()).option("dataset", dataset).option("year", year)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()

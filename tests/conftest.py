@@ -42,6 +42,11 @@ def small() -> str:
     return str(data_dir() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large() -> str:
+    return str(data_dir() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_dir() / "odd")

@@ -20,8 +20,10 @@ def test_cost_model_beats_the_mean(spark, small):
     assert scored.count() == staged.count()
 
 
-def test_anomaly_model_ranks_outliers_first(spark, small):
-    scored, auc = utilization_anomaly(anomaly_training_rows(build_mart(spark, small)))
+def test_anomaly_model_ranks_outliers_first(spark, large):
+    """On the larger tables: the small ones hold only two outliers in the newest year."""
+    staged = build_stg_claims_partb(spark, large)
+    scored, auc = utilization_anomaly(anomaly_training_rows(build_mart(spark, large, staged=staged), staged))
     assert auc > 0.7
     probs = scored.select(F.min("outlier_probability"), F.max("outlier_probability")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
