@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimspark.config import AS_OF, PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
+from claimspark.config import AS_OF, MAX_PAGES, PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
 from claimspark.operators import features, runs
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.operators.staging import stage_part_a, stage_part_b
@@ -155,10 +155,11 @@ def claims_daily_refresh(spark: SparkSession, root: str, as_of: datetime = AS_OF
     """The daily run: ingest Part A then Part B, load raw tables, stage, build the mart,
     test it and check freshness; returns the published feature mart.
 
-    ``pages`` are the answers of live pulls; without them the recorded ones are ingested.
+    ``pages`` are the answers of live pulls, of any length; without them the recorded
+    ones are ingested, up to ``MAX_PAGES`` pages a pull.
     """
     tag = source_tag(root)
-    pulls = Pulls(spark, root, pages)
+    pulls = Pulls(spark, root, pages, max_pages=MAX_PAGES if pages is None else None)
     ingest_pulls(spark, root, "part_a", PART_A_RAW_COLUMNS, pulls)
     ingest_pulls(spark, root, "part_b", PART_B_RAW_COLUMNS, pulls)
     batches = read_table(spark, root, "extract_batches")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import os
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from claimspark.plans.features import mart_ml_features
 from claimspark.plans.loads import backfill, landed_year_backfill, mart_incremental_refresh, raw_append_load
 from claimspark.plans.staging import current_part_b
@@ -55,6 +59,26 @@ def test_daily_refresh_publishes_mart_quality_and_freshness(spark, tiny):
     assert {r["dataset"] for r in fresh.collect()} == {"part_a", "part_b"}
 
 
+def test_daily_refresh_lands_live_pulls_of_any_length(spark, tiny, scratch):
+    """A made-up pull of one record a page needs more pages than a recorded one may have."""
+    from claimspark.plans.loads import claims_daily_refresh
+
+    root = f"{scratch}/tables"
+    os.symlink(tiny, root)
+    required = read_table(spark, root, "column_contract").where("dataset = 'part_b' AND is_required").collect()
+    body = json.dumps([{row["column_name"]: "1" for row in required}])
+    made_up = {
+        "page_id": F.col("id"), "fetch_id": F.lit(1), "dataset": F.lit("part_b"), "year": F.lit(2022), "page_offset": F.col("id"), "page_size": F.lit(1), "attempt": F.lit(1),
+        "http_status": F.lit(200), "retry_after": F.lit(None), "requested_at": F.lit(datetime(2024, 6, 1)), "body": F.when(F.col("id") < 600, body).otherwise("[]"),
+    }
+    recorded = read_table(spark, root, "api_pages").schema
+    pages = spark.range(601).select(*[made_up[field.name].cast(field.dataType).alias(field.name) for field in recorded])
+    claims_daily_refresh(spark, root, pages=pages)
+    tag = source_tag(root)
+    assert spark.read.parquet(table_path(spark, f"quarantine_part_b_pulls/{tag}")).count() == 0
+    assert spark.read.parquet(table_path(spark, f"raw_part_b_api/{tag}")).count() == 600
+
+
 def test_backfill_follows_the_run_log(spark, scratch):
     landed = spark.createDataFrame(
         [part_b_row(f"part_b_{year}_run", year, "1000000004", "99213", "5", "4", "10", "12", "20") for year in (2020, 2021)], PART_B_SCHEMA
