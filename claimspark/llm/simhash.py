@@ -59,14 +59,17 @@ def fingerprint(text: str, width: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row; a text without words has fingerprint 0."""
+    """(doc_id, digest, fingerprint) of every row; a text without words has fingerprint 0.
+
+    The digest tells the texts of rows with the same doc_id apart.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             prints = [fingerprint(text or "", width) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array(prints, pa.int64())], ["doc_id", "digest", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(hashed, "doc_id long, digest long, fingerprint long")
 
 
 def bit_planes(blocks: np.ndarray) -> np.ndarray:
@@ -204,6 +207,17 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(compare, "a long, b long").where("a != b")
 
 
+def grouped(docs: DataFrame, width: int, radius: int) -> DataFrame:
+    """(doc_id, digest, fingerprint, root, component_id) of every row; each group has a root of its own."""
+    prints = checkpoint(fingerprints(docs, width))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    linked = components(links(distinct.select("fingerprint"), radius))
+    rooted = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    found = prints.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+    return found.select("doc_id", "digest", "fingerprint", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row.
 
@@ -211,24 +225,22 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
     included; it is NULL only if no document of the group has a doc_id. Equal
     texts, repeated rows, NULL and empty texts take part like all others.
     """
-    prints = checkpoint(fingerprints(docs, width))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    linked = components(links(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return grouped(docs, width, radius).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` with the smallest doc_id of their group, all columns kept.
+    """One row of each group, that with the smallest doc_id, all columns kept.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id all stay.
+    Rows that repeat a doc_id with unlike texts are in different groups, so each
+    of them may stay. Rows without a doc_id all stay.
     """
-    first = near_duplicates(docs, width, radius).where("doc_id = component_id OR doc_id IS NULL").select(row_key().alias("key")).distinct()
-    number = F.row_number().over(Window.partitionBy("key").orderBy("text"))
+    nameless = F.when(F.col("doc_id").isNull(), F.col("digest"))
+    candidates = grouped(docs, width, radius).where("doc_id = component_id OR doc_id IS NULL")
+    first = candidates.groupBy("root", nameless.alias("nameless")).agg(F.min(row_key()).alias("key"), F.min("digest").alias("digest"))
+    number = F.row_number().over(Window.partitionBy("key", "digest").orderBy("text"))
     return (
-        docs.select(row_key().alias("key"), "doc_id", "text", F.struct("*").alias("row"))
-        .join(first, "key", "left_semi")
+        docs.select(row_key().alias("key"), F.xxhash64("text").alias("digest"), "doc_id", "text", F.struct("*").alias("row"))
+        .join(first.select("key", "digest"), ["key", "digest"], "left_semi")
         .withColumn("number", number)
         .where("number = 1 OR doc_id IS NULL")
         .select("row.*")

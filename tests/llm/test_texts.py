@@ -119,6 +119,13 @@ def test_near_duplicates_of_odd_frames(nothing, nameless):
     assert Counter(row.doc_id for row in simhash.drop_near_duplicates(nameless).collect()) == {7: 1, None: 3}
 
 
+def test_unlike_texts_with_one_doc_id_all_stay(spark):
+    one, other = "one two three four five six", "unlike words make up this text"
+    frame = spark.createDataFrame([(7, one), (7, other), (7, other), (9, one)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(frame).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [(7, one), (7, other)]
+
+
 # Packing
 
 
