@@ -157,13 +157,14 @@ def without_lines(docs: DataFrame, common: DataFrame) -> DataFrame:
 
 
 def file_batches(spark: SparkSession, table: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
-    """A stored table in up to ``batches`` parts by its files, so each file is read once.
+    """A stored table in ``batches`` parts: by its files, so each is read once, or by doc_id if it has fewer files.
 
     ``table`` must read Parquet files as they are, without filters.
     """
     files = sorted(table.inputFiles())
-    parts = [files[i::batches] for i in range(min(batches, len(files)))]
-    return [spark.read.schema(table.schema).parquet(*part) for part in parts] or [table]
+    if len(files) < batches:
+        return [table.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i) for i in range(batches)]
+    return [spark.read.schema(table.schema).parquet(*files[i::batches]) for i in range(batches)]
 
 
 def shared_lines(spark: SparkSession, batches: list[DataFrame], min_docs: int = MIN_DOCS) -> DataFrame:
@@ -177,12 +178,14 @@ def shared_lines(spark: SparkSession, batches: list[DataFrame], min_docs: int =
     return runs.common()
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: list[DataFrame] | None = None) -> DataFrame:
     """``docs`` without its shared lines; every row stays, with all its columns.
 
-    A column n_chars is set to the new length. A NULL text becomes empty.
+    A column n_chars is set to the new length. A NULL text becomes empty. Lines
+    are counted over ``batches``, parts that together hold the rows of ``docs``;
+    without them all rows are one batch.
     """
-    result = without_lines(docs, shared_lines(docs.sparkSession, [docs], min_docs))
+    result = without_lines(docs, shared_lines(docs.sparkSession, batches or [docs], min_docs))
     row = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.char_length("kept").cast(docs.schema["n_chars"].dataType))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.llm.frames import documents, read_table
-from claimspark.llm.line_dedup import drop_shared_lines
+from claimspark.llm.line_dedup import drop_shared_lines, file_batches
 from claimspark.llm.mixing import mix_documents
 from claimspark.llm.packing import pack_documents
 from claimspark.llm.simhash import drop_near_duplicates
@@ -25,7 +25,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 def shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the lines that at least ten documents share."""
-    return drop_shared_lines(docs)
+    return drop_shared_lines(docs, batches=file_batches(spark, docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

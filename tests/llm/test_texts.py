@@ -192,6 +192,16 @@ def test_shared_lines_go_from_every_document(spark, corpus, rows):
         assert (row.n_lines, row.n_dropped, row.kept) == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_a_single_file_is_counted_in_batches(spark, corpus, rows, scratch):
+    corpus.coalesce(1).write.parquet(f"{scratch}/corpus")
+    stored = spark.read.parquet(f"{scratch}/corpus")
+    parts = line_dedup.file_batches(spark, stored)
+    sizes = [part.count() for part in parts]
+    assert len(sizes) == line_dedup.BATCHES and min(sizes) > 0 and sum(sizes) == len(rows)
+    found = {row.doc_id: row.text for row in line_dedup.drop_shared_lines(stored, batches=parts).collect()}
+    assert found == {row.doc_id: row.text for row in line_dedup.drop_shared_lines(stored).collect()}
+
+
 def test_line_removal_of_odd_frames(nothing, nameless):
     assert line_dedup.drop_shared_lines(nothing).collect() == []
     result = line_dedup.drop_shared_lines(nameless, 4)
