@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from claimspark.llm.frames import documents
+from claimspark.llm.frames import checkpoint, documents
 from claimspark.llm.words import slices, word_index
+from claimspark.session import store
 
 CAPACITY = 4096
 
@@ -28,8 +29,8 @@ END_ID = 1
 
 VOCABULARY = "word_bpe_49k.json"
 
-# Documents packed together by one task. Each such group leaves about one
-# sequence partly filled, among thousands.
+# Pieces packed together by one task. Each such group leaves about one sequence
+# partly filled, among thousands.
 GROUP_ROWS = 8192
 
 # Text bytes tokenized at once, and words whose ids a task remembers.
@@ -164,10 +165,11 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 def pack(pieces: DataFrame, rows: int, capacity: int = CAPACITY, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Add sequence_id and offset to pieces with doc_id, piece and length.
 
-    ``rows`` is the number of documents. They are dealt by hash into groups of
-    about ``group_rows``, each packed by one task, so packing scales with the
-    corpus while sequences stay as full as in one large packing but for about
-    one per group. All columns of ``pieces`` are kept.
+    ``rows`` is the number of pieces. They are dealt by hash into groups of about
+    ``group_rows``, each packed by one task, so packing scales with the corpus
+    while sequences stay as full as in one large packing but for about one per
+    group. All columns of ``pieces`` are kept; a task holds those of its group,
+    so they should be short.
     """
     groups = max(1, math.ceil(rows / group_rows))
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
@@ -191,12 +193,19 @@ def read_definition(vocabulary: str | None = None) -> str:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Training sequences: every piece of every row with its ids, sequence and offset."""
-    return pack(token_pieces(docs, read_definition(vocabulary)), docs.count())
+    """Training sequences: every piece of every row with its ids, sequence and offset.
+
+    The pieces are stored with a number each. Only numbers and lengths are packed,
+    and the ids are joined to them afterwards.
+    """
+    numbered = token_pieces(docs, read_definition(vocabulary)).withColumn("number", F.monotonically_increasing_id())
+    pieces = store(numbered, "token_pieces")
+    places = pack(pieces.select("number", "doc_id", "piece", "length"), pieces.count())
+    return pieces.join(places.select("number", "sequence_id", "offset"), "number").drop("number")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    docs = documents(spark, tables_dir)
-    pieces = token_pieces(docs, read_definition()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, docs.count())
+    pieces = token_pieces(documents(spark, tables_dir), read_definition())
+    pieces = checkpoint(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(pieces, pieces.count())

@@ -172,6 +172,17 @@ def test_best_fit_takes_the_tightest_sequence():
         packing.best_fit([101], 100)
 
 
+def test_tasks_pack_pieces_without_their_ids(spark, monkeypatch):
+    packed, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces, rows: packed.append((pieces.columns, rows)) or pack(pieces, rows))
+    frame = spark.createDataFrame([(1, "word " * 9000), (1, "word"), (None, "word")], "doc_id long, text string")
+    rows = packing.pack_documents(frame).collect()
+    [(columns, count)] = packed
+    assert "ids" not in columns and count == len(rows) > 3
+    assert all(len(row.ids) == 4 * row.length for row in rows)
+    assert len({(row.sequence_id, row.offset) for row in rows}) == len(rows)
+
+
 def test_packing_odd_frames(nothing, nameless):
     assert packing.pack_documents(nothing).collect() == []
     assert len(packing.pack_documents(nameless).collect()) == 6
