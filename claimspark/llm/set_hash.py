@@ -25,7 +25,7 @@ HALVES = 0xFFFF * PAIR
 # Ends of paragraphs and sentences; nothing of the text is left out.
 PARAGRAPH_END = r"(?<=\n)|(?<=[.!?])(?= )"
 
-# Documents, at most on average, in one of the blocks that are put in order.
+# Different doc_ids, at most, in one of the blocks that are put in order.
 BLOCK_ROWS = 2048
 
 
@@ -79,19 +79,24 @@ def as_text(sums: str) -> Column:
     return F.expr("lower(concat(" + ", ".join(f"lpad(hex({sums}[{at}]), 16, '0')" for at in range(16 * WORDS + 1)) + "))")
 
 
+def id_blocks(docs: DataFrame) -> DataFrame:
+    """(key, block): the doc_ids in blocks of neighbours, however unevenly they are spread.
+
+    Only the ids are sorted over the cluster. Blocks are numbered in their order.
+    """
+    ordered = docs.select(row_key().alias("key")).distinct().sort("key")
+    return checkpoint(ordered.select("key", F.expr(f"monotonically_increasing_id() div {BLOCK_ROWS}").alias("block")))
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add next_<column>: the values of the next row by descending doc_id; the first follows the last.
 
     Rows are put in order within blocks of neighbouring doc_ids. The last row of
     a block needs the first of the block below, which is sent there along with
-    it; only one short row per block is put in order as a whole. doc_ids should
-    be spread evenly; each is in one row. Rows without a doc_id come last.
+    it; only one short row per block is put in order as a whole. Each doc_id
+    should be in one row. Rows without a doc_id come last.
     """
-    ids = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    low, high, rows = ids[0] or 0, ids[1] or 0, ids[2]
-    width = -(-(high - low + 1) // max(1, -(-rows // BLOCK_ROWS)))
-    block = F.coalesce(F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)), F.lit(-1))
-    placed = docs.select(row_key().alias("key"), block.alias("block"), *columns)
+    placed = docs.select(row_key().alias("key"), *columns).join(broadcast_if_small(id_blocks(docs)), "key").select("key", "block", *columns)
     heads = placed.groupBy("block").agg(F.max("key").alias("key"))
     above = F.coalesce(F.lead("block").over(Window.orderBy("block")), F.min("block").over(Window.partitionBy()))
     heads = checkpoint(heads.select("key", above.alias("above")))

@@ -118,6 +118,15 @@ def test_next_rows_across_blocks(spark, monkeypatch):
     assert {row.doc_id: (row.next_doc_id, row.next_text) for row in found} == {i: (j, f"text {j}") for i, j in expected.items()}
 
 
+def test_uneven_ids_are_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(set_hash, "BLOCK_ROWS", 7)
+    ids = [*range(100), 10**15]
+    frame = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    assert max(row["count"] for row in set_hash.id_blocks(frame).groupBy("block").count().collect()) <= 7
+    found = {row.doc_id: row.next_doc_id for row in set_hash.with_next(frame, ["doc_id"]).collect()}
+    assert found == dict(zip(ids, ids[-1:] + ids[:-1]))
+
+
 # Toxicity
 
 
