@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.llm.words import mix
+from claimspark.llm.words import mix, slices
 from claimspark.session import new_build_id, table_path
 
 # Bytes hashed at once, however long a text is.
@@ -146,17 +146,21 @@ def summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[np.
 PACKED = "group long, contexts binary, runs binary, keys binary, counts binary"
 
 
-def packed(parts: Iterable[tuple[np.ndarray, np.ndarray]], splits: int) -> Iterator[pa.RecordBatch]:
-    """Count (context, key) arrays and pack them by group, each context once."""
+def packed(parts: Iterable[tuple[np.ndarray, np.ndarray]], splits: int, by_key: bool = False) -> Iterator[pa.RecordBatch]:
+    """Count (context, key) arrays and pack them by group, each context once.
+
+    With ``by_key`` the group follows from the key alone; then tables of these
+    groups can be searched without a context.
+    """
 
     def batch(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, keys = (np.concatenate(column) for column in zip(*held))
         keys, (counts,), place = summed(keys, np.ones(len(keys), np.uint32))
         contexts = contexts[place]
         order = np.argsort(contexts)
-        order = order[np.argsort(groups(contexts[order], keys[order], splits), kind="stable")]
-        contexts, keys, counts = contexts[order], keys[order], counts[order].astype(np.uint32)
-        group = groups(contexts, keys, splits)
+        group = groups(mix(keys) if by_key else contexts, keys, splits)
+        order = order[np.argsort(group[order], kind="stable")]
+        contexts, keys, counts, group = contexts[order], keys[order], counts[order].astype(np.uint32), group[order]
         runs = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (group[1:] != group[:-1])]))
         lengths = np.diff(runs, append=len(keys)).astype(np.uint32)
         begins = np.flatnonzero(np.diff(group, prepend=group[0] + 1))
@@ -212,6 +216,10 @@ class StoredTable:
             np.save(part, column)
             os.replace(part, f"{self.folder}/{group}.{name}.npy")
 
+    def of_keys(self, keys: np.ndarray) -> list[np.ndarray]:
+        """As ``find``, in a table that is grouped by key."""
+        return self.find(mix(keys), keys)
+
     def find(self, contexts: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
         """The columns of each key; 0 for those that the table doesn't hold."""
         found = [np.zeros(len(keys), np.int64) for _ in self.columns]
@@ -240,10 +248,10 @@ def new_table(spark: SparkSession, name: str, splits: int, columns: Iterable[str
     return StoredTable(unquote(address.path), splits, tuple(columns))
 
 
-def count_sequences(rows: DataFrame, sequences: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], splits: int, batches: Callable) -> DataFrame:
+def count_sequences(rows: DataFrame, sequences: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], splits: int, by_key: bool = False) -> DataFrame:
     """Packed counts of the (context, key) arrays that ``sequences`` finds in each batch of rows."""
 
     def counted(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return packed(map(sequences, batches(found)), splits)
+        return packed(map(sequences, slices(found)), splits, by_key)
 
     return rows.mapInArrow(counted, PACKED)

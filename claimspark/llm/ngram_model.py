@@ -76,7 +76,7 @@ class WordPairModel:
         """Tokens, known tokens, and log10 probability by single words and by the model, of each text."""
         sizes, tokens, before = token_hashes(texts)
         words, number = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        total, kinds, once, twice, follows = self.words.find(mix(words), words)
+        total, kinds, once, twice, follows = self.words.of_keys(words)
         here, prior = number[: len(tokens)], number[len(tokens) :]
         count = np.where(words == END, self.texts, total)
         plain = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.known + 1)))
@@ -126,7 +126,7 @@ def train(texts: DataFrame) -> WordPairModel:
         return pa.table({"numbers": pa.array([[int(number) for number in numbers]], pa.list_(pa.int64()))})
 
     partial = pa.schema([("group", pa.int64()), ("keys", pa.binary()), *((name, pa.binary()) for name in WORD_COLUMNS), ("times", pa.list_(pa.int64()))])
-    counted = count_sequences(texts.select("text"), neighbours, splits, slices)
+    counted = count_sequences(texts.select("text"), neighbours, splits)
     about = counted.groupBy("group").applyInArrow(store_pairs, f"group long, keys binary, {', '.join(f'{name} binary' for name in WORD_COLUMNS)}, times array<long>")
     sums = about.groupBy("group").applyInArrow(store_words, "numbers array<long>")
     total = sums.agg(*[F.coalesce(F.sum(F.col("numbers")[at]), F.lit(0)) for at in range(13)]).first()
