@@ -18,6 +18,7 @@ Plan shape at scale:
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -46,26 +47,15 @@ PROVIDER_STATS_COLUMNS = PROVIDER_KEYS + [
     "cost_per_beneficiary",
 ]
 
-MART_COLUMNS = PROVIDER_KEYS + [
-    "procedure_diversity",
-    "total_services",
-    "total_beneficiaries",
-    "avg_services_per_procedure",
-    "avg_payment",
-    "stddev_payment",
-    "min_payment",
-    "max_payment",
-    "avg_allowed_amount",
-    "markup_ratio",
-    "cost_per_beneficiary",
-    "specialty_avg_payment",
-    "specialty_median_payment",
-    "payment_z_score",
-    "yoy_service_growth",
-    "yoy_payment_growth",
-    "is_high_cost_outlier",
-    "dbt_updated_at",
-]
+# Columns and types of the feature mart, in order.
+MART_SCHEMA = """
+    provider_npi string, provider_name string, provider_specialty string, provider_state string, claim_year int,
+    procedure_diversity bigint, total_services bigint, total_beneficiaries bigint, avg_services_per_procedure double,
+    avg_payment double, stddev_payment double, min_payment decimal(18,2), max_payment decimal(18,2),
+    avg_allowed_amount double, markup_ratio double, cost_per_beneficiary double,
+    specialty_avg_payment double, specialty_median_payment double, payment_z_score double,
+    yoy_service_growth double, yoy_payment_growth double, is_high_cost_outlier boolean, dbt_updated_at timestamp"""
+MART_COLUMNS = [column.split()[0] for column in re.split(r",\s", MART_SCHEMA)]
 
 
 def provider_statistics(staged: DataFrame) -> DataFrame:

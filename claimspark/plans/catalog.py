@@ -78,6 +78,7 @@ JOBS = {
         reviews.practice_specialty_match,
         reviews.mart_revision_impact,
         run_dates.run_date_backfill,
+        run_dates.daily_pull_mart,
         models.cost_prediction_model,
         models.utilization_anomaly_model,
     ]

@@ -1,10 +1,9 @@
 """Raw-table loads, run bookkeeping, incremental refresh and the daily run.
 
-Raw tables are partitioned by claim year. A year is replaced only from its
-newest complete extract run, via dynamic partition overwrite (years not in the
-write are left alone, and a partition appears only once fully written). Every
-load compares what the table holds with what the run log chooses, so running a
-load again changes nothing.
+A manifest says which build serves each claim year of the raw tables. A year is
+replaced by a newer complete extract run or live pull, and all years of a run are
+published together. Every load compares what serves a year with what the run log
+chooses, so running a load again changes nothing.
 """
 
 from __future__ import annotations
@@ -19,10 +18,12 @@ from claimspark.operators import features, runs
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.operators.staging import stage_part_a, stage_part_b
 from claimspark.plans.ingest import Pulls, ingest_pulls, source_tag
+from claimspark.plans.pulls import pull_outcomes, pulled_builds
 from claimspark.plans.quality import check_freshness, run_quality_suite
 from claimspark.plans.staging import part_b_mapping
 from claimspark.session import checkpoint, read_table, store, table_path
 from claimspark.sources.landing import append_new, replace_years, table_exists
+from claimspark.sources.year_tables import YearBuild, YearTables
 
 # Extract runs that finished after this instant count as new for the incremental refresh.
 REFRESH_SINCE = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -33,41 +34,66 @@ def extract_run_status(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_status_report(read_table(spark, root, "extract_batches"))
 
 
+def raw_tables(spark: SparkSession, root: str) -> YearTables:
+    """The raw tables of both datasets: what extracts and live pulls have published."""
+    return YearTables(spark, table_path(spark, f"raw/{source_tag(root)}"))
+
+
+def load_extracts(
+    tables: YearTables, landed: dict[str, DataFrame], batches: DataFrame, run_dates: tuple[date, date] | None = None
+) -> None:
+    """Let each claim year of the datasets be served by its newest complete extract run.
+
+    Only years with a newer run than the one they hold are written, and all are
+    published together. A year pulled live stays until a later extract. With
+    ``run_dates`` (first and last date) only runs of these dates are loaded. A year
+    whose run the log no longer calls complete goes back to its newest complete
+    one, or has no rows.
+    """
+    spark = tables.spark
+    served = {key: build for key, build in tables.served().items() if key[0] in landed}
+    status = runs.run_status(batches)
+    chosen = runs.chosen_runs(batches).where(F.col("dataset").isin(*landed))
+    if run_dates is not None:
+        chosen = chosen.join(status.where(F.col("run_date").between(*run_dates)).select("batch_id"), "batch_id", "left_semi")
+    held = [build.batch_id for build in served.values()]
+    revoked = {row.batch_id for row in status.where(F.col("batch_id").isin(held) & ~F.col("is_complete")).collect()} if held else set()
+    newest = {(row.dataset, row.claim_year): row for row in chosen.collect()}
+
+    def outdated(key: tuple[str, int]) -> bool:
+        build = served.get(key)
+        if build is None or build.folder is None or build.batch_id in revoked:
+            return True
+        return build.batch_id != newest[key].batch_id and build.as_of < newest[key].success_logged_at
+
+    builds = [build._replace(rows=0, folder=None) for key, build in served.items() if build.batch_id in revoked and key not in newest]
+    for dataset, rows in landed.items():
+        stale = [(row.batch_id, row.claim_year) for key, row in newest.items() if key[0] == dataset and outdated(key)]
+        if stale:
+            wanted = rows.join(F.broadcast(spark.createDataFrame(stale, "batch_id string, year int")), ["batch_id", "year"], "left_semi")
+            folder, counts = tables.stage(dataset, wanted.select(*rows.columns))
+            builds += [YearBuild(dataset, year, batch, newest[dataset, year].success_logged_at, counts.get(year, 0), folder) for batch, year in stale]
+    tables.publish(builds)
+
+
 def backfill(
     spark: SparkSession, landed: DataFrame, batches: DataFrame, dataset: str, path: str, run_dates: tuple[date, date] | None = None
 ) -> DataFrame:
-    """Make each claim year of the table at ``path`` hold exactly its chosen run's rows.
+    """Load one dataset's newest complete extracts into the raw tables at ``path`` and return its rows."""
+    tables = YearTables(spark, path)
+    load_extracts(tables, {dataset: landed}, batches, run_dates)
+    return tables.read(dataset, landed.schema)
 
-    Only years whose chosen run differs from what the table holds are rewritten.
-    With ``run_dates`` (first and last date) only years whose chosen run has such a
-    run date are brought up to date; the others keep what they hold. Rows of a run
-    that the log no longer calls complete are not returned.
-    """
-    status = runs.run_status(batches).where((F.col("dataset") == dataset) & F.col("is_complete"))
-    complete = checkpoint(status.select("batch_id", F.col("claim_year").alias("year"), "run_date"))
-    chosen = runs.chosen_runs(batches, dataset).select("batch_id", F.col("claim_year").alias("year"))
-    if run_dates is not None:
-        chosen = chosen.join(complete.where(F.col("run_date").between(*run_dates)), ["batch_id", "year"], "left_semi")
-    chosen = checkpoint(chosen)
-    stale = chosen
-    if table_exists(spark, path):
-        held = spark.read.schema(landed.schema).parquet(path).select("year", "batch_id").distinct()
-        stale = chosen.join(held, ["year", "batch_id"], "left_anti")
-    if stale.limit(1).count() > 0:
-        rows = landed.join(stale, ["batch_id", "year"], "left_semi")
-        replace_years(rows.select(*landed.columns), path)
-    if not table_exists(spark, path):
-        return landed.limit(0)
-    untouched = complete.select("batch_id", "year").join(chosen.select("year"), "year", "left_anti")
-    valid = chosen.select("batch_id", "year").unionByName(untouched)
-    return spark.read.schema(landed.schema).parquet(path).join(valid, ["batch_id", "year"], "left_semi").select(*landed.columns)
+
+def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {"part_a": read_table(spark, root, "parta_landed"), "part_b": read_table(spark, root, "partb_landed")}
 
 
 def landed_year_backfill(spark: SparkSession, root: str, run_dates: tuple[date, date] | None = None) -> DataFrame:
     """Rebuild the raw Part B table so each claim year holds its newest complete extract."""
-    landed = read_table(spark, root, "partb_landed")
-    path = table_path(spark, f"raw_part_b/{source_tag(root)}")
-    return backfill(spark, landed, read_table(spark, root, "extract_batches"), "part_b", path, run_dates)
+    tables, landed = raw_tables(spark, root), read_table(spark, root, "partb_landed")
+    load_extracts(tables, {"part_b": landed}, read_table(spark, root, "extract_batches"), run_dates)
+    return tables.read("part_b", landed.schema)
 
 
 def raw_append_load(spark: SparkSession, root: str) -> DataFrame:
@@ -151,25 +177,47 @@ def mart_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return stored.where(F.col("claim_year").isin(affected)) if affected else stored.limit(0)
 
 
-def claims_daily_refresh(spark: SparkSession, root: str, as_of: datetime = AS_OF, pages: DataFrame | None = None) -> DataFrame:
+class DataTestError(Exception):
+    """Data tests that a run had to pass have failed."""
+
+    def __init__(self, failed: list[str]):
+        super().__init__(f"failed data tests: {', '.join(failed)}")
+        self.failed = failed
+
+
+def claims_daily_refresh(
+    spark: SparkSession, root: str, as_of: datetime = AS_OF, pages: DataFrame | None = None, must_pass: tuple[str, ...] = ()
+) -> DataFrame:
     """The daily run: ingest Part A then Part B, load raw tables, stage, build the mart,
     test it and check freshness; returns the published feature mart.
 
-    ``pages`` are the answers of live pulls, of any length; without them the recorded
-    ones are ingested, up to ``MAX_PAGES`` pages a pull.
+    ``pages`` are the answers of live pulls, of any length. Each claim year that they
+    hold in full takes the place of the landed one. Without them the recorded pulls
+    are ingested, up to ``MAX_PAGES`` pages each, which only repeat landed extracts.
+    If a check named in ``must_pass`` fails, the run ends with DataTestError before
+    the mart is published and freshness is checked.
     """
     tag = source_tag(root)
     pulls = Pulls(spark, root, pages, max_pages=MAX_PAGES if pages is None else None)
     ingest_pulls(spark, root, "part_a", PART_A_RAW_COLUMNS, pulls)
     ingest_pulls(spark, root, "part_b", PART_B_RAW_COLUMNS, pulls)
-    batches = read_table(spark, root, "extract_batches")
-    raw_a = backfill(spark, read_table(spark, root, "parta_landed"), batches, "part_a", table_path(spark, f"raw_part_a/{tag}"))
-    raw_b = backfill(spark, read_table(spark, root, "partb_landed"), batches, "part_b", table_path(spark, f"raw_part_b/{tag}"))
+    tables, landed = raw_tables(spark, root), landed_tables(spark, root)
+    load_extracts(tables, landed, read_table(spark, root, "extract_batches"))
+    if pages is not None:
+        tables.publish(pulled_builds(tables, pulls, pull_outcomes(pulls).where("outcome = 'landed'"), landed))
+    raw_a, raw_b = (tables.read(dataset, rows.schema) for dataset, rows in landed.items())
     staged_b = store(stage_part_b(raw_b, part_b_mapping(spark, root), as_of), f"daily/stg_claims_partb/{tag}", partition_by=["claim_year"])
     staged_a = store(stage_part_a(raw_a, as_of), f"daily/stg_claims_parta/{tag}", partition_by=["claim_year"])
     stats = store(features.provider_statistics(staged_b), f"daily/provider_stats/{tag}", partition_by=["claim_year"])
     bench = broadcast_if_small(store(features.specialty_benchmarks(stats), f"daily/specialty_benchmarks/{tag}"))
-    mart = store(features.feature_mart(stats, bench, as_of), f"daily/mart_ml_features/{tag}", partition_by=["claim_year"])
-    store(run_quality_suite(spark, root, staged_b, staged_a), f"daily/quality_report/{tag}")
+    mart = features.feature_mart(stats, bench, as_of)
+    if not must_pass:
+        mart = store(mart, f"daily/mart_ml_features/{tag}", partition_by=["claim_year"])
+    report = store(run_quality_suite(spark, root, staged_b, staged_a, as_of, raw_b), f"daily/quality_report/{tag}")
+    if must_pass:
+        failed = report.where(F.col("check_name").isin(*must_pass) & (F.col("status") == "fail"))
+        if names := sorted(row.check_name for row in failed.collect()):
+            raise DataTestError(names)
+        mart = store(mart, f"daily/mart_ml_features/{tag}", partition_by=["claim_year"])
     store(check_freshness(spark, root, as_of), f"daily/freshness/{tag}")
     return mart

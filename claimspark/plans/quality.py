@@ -59,9 +59,14 @@ def check_freshness(spark: SparkSession, root: str, as_of: datetime = AS_OF) ->
     return quality.freshness(landed, as_of=as_of)
 
 
-def run_quality_suite(spark: SparkSession, root: str, staged_b: DataFrame, staged_a: DataFrame) -> DataFrame:
-    """Run every check against already built staged tables; one row per check."""
-    current = current_part_b(spark, root)
+def run_quality_suite(
+    spark: SparkSession, root: str, staged_b: DataFrame, staged_a: DataFrame, as_of: datetime = AS_OF, raw_b: DataFrame | None = None
+) -> DataFrame:
+    """Run every check against already built staged tables; one row per check.
+
+    ``raw_b`` are the raw Part B rows behind ``staged_b``, by default those of the newest extracts.
+    """
+    current = raw_b if raw_b is not None else current_part_b(spark, root)
     results = {
         "check_row_count": quality.row_count_below(staged_a),
         "check_not_null": quality.null_counts(current, _required_columns(spark, root, "part_b")),
@@ -71,7 +76,7 @@ def run_quality_suite(spark: SparkSession, root: str, staged_b: DataFrame, stage
         "check_payment_range": quality.outside_range(staged_b, "avg_medicare_payment"),
     }
     counts = [df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures") for name, df in results.items()]
-    fresh = check_freshness(spark, root).agg(F.count_if(F.col("status") != "pass").alias("failures"))
+    fresh = check_freshness(spark, root, as_of).agg(F.count_if(F.col("status") != "pass").alias("failures"))
     counts.append(fresh.select(F.lit("check_freshness").alias("check_name"), "failures"))
     report = counts[0]
     for c in counts[1:]:

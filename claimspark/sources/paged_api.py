@@ -70,6 +70,11 @@ class HttpTransport:
             return Response(None, None, None)
 
 
+def new_fetch_id(name: str) -> int:
+    """Id of a pull; 31 bits, so that ``page_id`` fits a signed 64-bit number."""
+    return zlib.crc32(name.encode()) >> 1
+
+
 def page_id(fetch_id: int, page_index: int, attempt: int) -> int:
     return (fetch_id << 32) | (page_index << 8) | attempt
 
@@ -112,7 +117,7 @@ class PagedApiReader(DataSourceReader):
         self.max_pages = int(options["max_pages"]) if options.get("max_pages") else sys.maxsize
         self.tasks = int(options.get("max_concurrency", 4))
         self.scale = float(options.get("backoff_scale", 1.0))
-        self.fetch_id = int(options.get("fetch_id") or zlib.crc32(f"{dataset}/{self.year}/{time.time_ns()}".encode()))
+        self.fetch_id = int(options.get("fetch_id") or new_fetch_id(f"{dataset}/{self.year}/{time.time_ns()}"))
 
     def _records(self, index):
         return fetch_page(self.transport, self.fetch_id, self.dataset, self.year, index, self.size, self.scale, [])

@@ -14,6 +14,7 @@ from claimspark.plans.ingest import source_tag
 from claimspark.plans.models import anomaly_training_rows, cost_training_rows
 from claimspark.plans.reviews import mart_revision_impact
 from claimspark.plans.run_dates import run_date_backfill
+from claimspark.sources.year_tables import YearTables
 from claimspark.plans.staging import build_stg_claims_partb
 from claimspark.session import read_table, table_path
 
@@ -40,8 +41,9 @@ def test_revision_impact_equals_two_marts(spark, small, scratch):
 
 def test_run_dates_replace_only_landed_years(spark, tiny):
     def held():
-        path = table_path(spark, f"raw_part_b_run_dates/{source_tag(tiny)}")
-        return {r.year: r["count"] for r in spark.read.parquet(path).groupBy("year").count().collect()}
+        tables = YearTables(spark, table_path(spark, f"raw_replayed/{source_tag(tiny)}"))
+        rows = tables.read("part_b", read_table(spark, tiny, "partb_landed").schema)
+        return {r.year: r["count"] for r in rows.groupBy("year").count().collect()}
 
     first = run_date_backfill(spark, tiny).where("dataset = 'part_b'").collect()
     after = held()
