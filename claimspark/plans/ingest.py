@@ -27,7 +27,7 @@ from claimspark.session import checkpoint, read_table, spread, store, table_path
 
 # Layout version of the stateful tables (raw loads, landing, streams); a new
 # layout starts its own tables instead of appending to old ones.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def source_tag(root: str) -> str:
@@ -52,8 +52,8 @@ def live_pages(spark: SparkSession, urls: dict[str, str], years: list[int], sour
 class Pulls:
     """The paginated pulls of one input folder, each derived table computed once per job.
 
-    Pages are parsed once into checkpointed records; page choice, observed
-    columns and validation all reuse them. ``pages`` gives other pages than the
+    Page choice and validation read only the number of records and their keys.
+    The records themselves are parsed by the job that takes them. ``pages`` gives other pages than the
     folder's recorded ones, for example those of ``live_pages``.
     """
 
@@ -72,16 +72,10 @@ class Pulls:
     def audit(self) -> DataFrame:
         return api_pages.fetch_audit(self.pages, chosen=self.chosen)
 
-    @cached_property
-    def records(self) -> DataFrame:
-        recs = api_pages.page_records(self.pages, self.chosen)
-        return checkpoint(recs.join(self.chosen.select("fetch_id", "dataset").distinct(), "fetch_id"))
-
     @cached_property
     def observed(self) -> DataFrame:
         """(dataset, unit, key) of complete pulls that hold records; unit is the pull id as text."""
-        unit = F.col("fetch_id").cast("string").alias("unit")
-        return checkpoint(self.records.select("dataset", unit, F.explode(F.map_keys("record")).alias("key")).distinct())
+        return checkpoint(api_pages.observed_keys(self.pages, self.chosen))
 
     @cached_property
     def units(self) -> DataFrame:
@@ -92,7 +86,8 @@ class Pulls:
         return contracts.missing_required(self.observed, self.units, self.contract)
 
     def columns(self, dataset: str, columns: list[str]) -> DataFrame:
-        recs = self.records.where(F.col("dataset") == dataset)
+        """Records of the dataset's complete pulls. Only its pages are parsed, each time the result is read."""
+        recs = api_pages.page_records(self.pages, self.chosen.where(F.col("dataset") == dataset))
         return api_pages.project_record(recs, columns, ["fetch_id", "year", "page_offset", "record_index"])
 
     def snapshots(self) -> DataFrame:

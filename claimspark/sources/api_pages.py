@@ -164,6 +164,12 @@ def project_record(records: DataFrame, columns: list[str], keep: list[str]) -> D
     return records.select(*keep, *[record_value(F.col("record"), c).alias(c) for c in columns])
 
 
-def observed_keys(records: DataFrame, unit_cols: list[str]) -> DataFrame:
-    """Distinct keys (original case) per unit over all its records."""
-    return records.select(*unit_cols, F.explode(F.map_keys("record")).alias("key")).distinct()
+def observed_keys(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(dataset, unit, key): distinct keys (original case) of all records of each pull.
+
+    Each page is reduced to its different keys where it is read; no value is parsed
+    or moved. ``unit`` is the pull id as text.
+    """
+    bodies = pages.select("page_id", "body").join(chosen.select("page_id", "dataset", "fetch_id"), "page_id")
+    keys = F.array_distinct(F.flatten(F.array_compact(F.transform(F.from_json("body", "array<string>"), F.json_object_keys))))
+    return bodies.select("dataset", F.col("fetch_id").cast("string").alias("unit"), F.explode(keys).alias("key")).distinct()

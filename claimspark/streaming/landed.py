@@ -4,9 +4,9 @@ The landing folder is read as a file stream; the checkpoint (in the shared
 folder) records which files were processed, so a stopped job resumes where it
 left off and never loads a file twice.
 
-* ``landed_stream_ingest`` stores the rows of every run, partitioned by (year,
-  batch_id, epoch) with dynamic partition overwrite. A replayed epoch rewrites
-  only its own partitions, so the table holds every row exactly once. The run
+* ``landed_stream_ingest`` stores the rows of every run, partitioned by year and
+  batch_id, in a table that merges its small micro-batches and holds every row
+  exactly once, also if a micro-batch or a merge runs again. The run
   that serves a year is chosen when the table is read, so rows may arrive before
   the run log calls their run complete.
 * ``stream_batch_validation`` keeps running per-run quality counts in the
@@ -25,12 +25,15 @@ from claimspark.operators.contracts import SchemaValidationError, required_colum
 from claimspark.operators.staging import contract_mapping, has_bad_value, part_b_drop_condition
 from claimspark.plans.ingest import source_tag
 from claimspark.session import read_table, table_path
-from claimspark.sources.landing import table_exists
+from claimspark.streaming.epochs import EpochTable
 
-def landed_stream(spark: SparkSession, path: str, files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
+# Landed bytes that one micro-batch takes; small files share a batch.
+BATCH_BYTES = 64 << 30
+
+
+def landed_stream(spark: SparkSession, path: str, recursive: bool = False, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Landed Part B rows at ``path`` (one Parquet file, or a folder of parts, with its
-    subfolders when ``recursive``) as a stream, at most ``files_per_batch`` new files per
-    micro-batch."""
+    subfolders when ``recursive``) as a stream of micro-batches of about ``batch_bytes``."""
     lookup = str(recursive).lower()
     schema = spark.read.option("recursiveFileLookup", lookup).parquet(path).schema
     # A stream takes a single file only from a pattern; this one matches just the path itself.
@@ -38,7 +41,7 @@ def landed_stream(spark: SparkSession, path: str, files_per_batch: int = 1, recu
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", lookup)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(pattern)
     )
 
@@ -53,24 +56,11 @@ def _require_columns(stream: DataFrame, required: list[str]) -> None:
 def ingest_stream(spark: SparkSession, stream: DataFrame, batches: DataFrame, required: list[str], table: str, checkpoint_dir: str) -> DataFrame:
     """Run the stream to completion (available-now trigger) and return the rows of each year's chosen run."""
     _require_columns(stream, required)
-    columns = stream.columns
-
-    def load(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.select(*columns, F.lit(epoch_id).alias("epoch"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "batch_id", "epoch")
-            .parquet(table)
-        )
-
-    query = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    stored = EpochTable(spark, table, ("year", "batch_id"))
+    query = stream.writeStream.foreachBatch(stored.add).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
     chosen = runs.chosen_runs(batches, "part_b").select("batch_id", F.col("claim_year").alias("year"))
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], stream.schema)
-    stored = spark.read.schema(stream.schema).parquet(table)
-    return stored.join(F.broadcast(chosen), ["batch_id", "year"], "left_semi").select(*columns)
+    return stored.read(stream.schema).join(F.broadcast(chosen), ["batch_id", "year"], "left_semi").select(*stream.columns)
 
 
 def landed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -143,4 +143,4 @@ def test_daily_mart_matches_reference_sql(spark, request, dataset):
     same, message = diff_rows([tuple(row) for row in mart.collect()], expected.fetchall())
     assert same, message
     log = spark.read.parquet(table_path(spark, f"daily_runs/{source_tag(root)}"))
-    assert {row.published for row in log.collect()} == {True, False}
+    assert {row.published for row in log.collect()} == ({True, False} if dataset == "small" else {False})
