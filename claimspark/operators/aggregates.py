@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimspark.functions.ratios import deviation
-
 from claimspark.session import checkpoint
 
 
@@ -24,19 +22,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def rows_before(df: DataFrame, keys: list[str], value: str, descending: bool = False) -> DataFrame:
+def rows_before(df: DataFrame, keys: list[str], value: str, descending: bool = False, times: str | None = None) -> DataFrame:
     """Each distinct ``value`` of a group with its place in the group's order.
 
     Returns keys, ``value``, ``_rows`` (rows with that value), ``_before`` (rows
     sorted before it) and ``_total`` (rows of the group). NULLs come first, or last
-    when ``descending``; NULL keys form their own group.
+    when ``descending``; NULL keys form their own group. ``times`` names a column
+    that says how many rows each row stands for.
 
     Equal values are counted into one row first. The rest is sorted over the whole
     cluster: a large group spans many partitions, and the totals of its earlier
     partitions are added to the counts within each.
     """
     by_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    counted = df.groupBy(*keys, value).agg((F.sum(times) if times else F.count(F.lit(1))).alias("_rows"))
     spread = counted.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], by_value)
     placed = checkpoint(spread.withColumn("_part", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
@@ -54,20 +53,21 @@ def rows_before(df: DataFrame, keys: list[str], value: str, descending: bool = F
     )
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median", times: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``: with the n non-NULL values sorted,
     the value at 0-based position (n-1)/2, interpolated halfway between the two
     neighbours when that position is fractional. NULL keys form their own group.
 
     Returns one row per group with at least one non-NULL value: keys and ``name``.
+    ``times`` is that of ``rows_before``.
     """
-    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    values = df.select(*keys, F.col(value).cast("double").alias("_v"), *([times] if times else [])).where(F.col("_v").isNotNull())
     middle = (F.col("_total") - 1) / 2
 
     def value_at(position: Column) -> Column:
         return F.max(F.when((position >= F.col("_before")) & (position < F.col("_before") + F.col("_rows")), F.col("_v")))
 
-    found = rows_before(values, keys, "_v").groupBy(*keys).agg(value_at(F.floor(middle)).alias("_lo"), value_at(F.ceil(middle)).alias("_hi"))
+    found = rows_before(values, keys, "_v", times=times).groupBy(*keys).agg(value_at(F.floor(middle)).alias("_lo"), value_at(F.ceil(middle)).alias("_hi"))
     return found.select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias(name))
 
 
@@ -80,16 +80,6 @@ def ranks(df: DataFrame, group: list[str], metric: str, name: str = "rank_in_spe
     return rows_before(df, group, metric, descending=True).select(*group, metric, (F.col("_before") + 1).cast("int").alias(name))
 
 
-def group_moments(df: DataFrame, keys: list[str], value: str, prefix: str) -> DataFrame:
-    """Count, mean and sample standard deviation of ``value`` per group (NULLs skipped)."""
-    v = F.col(value).cast("double")
-    return df.groupBy(*keys).agg(
-        F.count(v).alias(f"{prefix}_n"),
-        F.avg(v).alias(f"{prefix}_mean"),
-        deviation(v).alias(f"{prefix}_stddev"),
-    )
-
-
 def exact_mean(col: str | Column) -> Column:
     """Mean of a decimal column as one double division of its exact sum: sum / count."""
     c = F.col(col) if isinstance(col, str) else col

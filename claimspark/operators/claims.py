@@ -53,25 +53,28 @@ def procedure_rollup(staged: DataFrame) -> DataFrame:
 def procedure_benchmarks(staged: DataFrame) -> DataFrame:
     """National (code, year) and state (code, year, state) payment benchmarks.
 
-    Both levels are one expanded frame keyed by (code, year, state, level), so
-    one aggregation and one distributed median cover them.
+    The staged rows are read once and counted by code, year, state and payment.
+    Mean, deviation and median of both levels follow from these counts.
     """
-    payment = F.col("avg_medicare_payment").cast("double").alias("payment")
-    national = staged.select("hcpcs_code", "claim_year", F.lit(None).cast("string").alias("provider_state"), F.lit("national").alias("level"), payment)
-    by_state = staged.select("hcpcs_code", "claim_year", "provider_state", F.lit("state").alias("level"), payment)
-    levels = national.unionByName(by_state)
     keys = ["hcpcs_code", "claim_year", "provider_state", "level"]
-    moments = checkpoint(
-        levels.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("rows_count"),
-            (F.sum("payment") / F.count("payment")).alias("mean_payment"),
-            deviation(F.col("payment")).alias("stddev_payment"),
-        )
+    payment = F.col("avg_medicare_payment").alias("payment")
+    by_state = checkpoint(staged.groupBy(*keys[:3], payment).agg(F.count(F.lit(1)).alias("times")))
+    national = by_state.groupBy("hcpcs_code", "claim_year", "payment").agg(F.sum("times").alias("times"))
+    levels = national.select("*", F.lit(None).cast("string").alias("provider_state"), F.lit("national").alias("level")).unionByName(
+        by_state.withColumn("level", F.lit("state"))
+    )
+    paid = F.when(F.col("payment").isNotNull(), F.col("times"))
+    means = levels.groupBy(*keys).agg(
+        F.sum("times").alias("rows_count"), F.sum(paid).alias("_paid"), (F.sum(F.col("payment") * F.col("times")).cast("double") / F.sum(paid)).alias("mean_payment")
     )
-    median = exact_median(levels, keys, "payment", "median_payment")
-    return null_safe_join(moments, median, keys, "left").select(
-        *keys, "rows_count", "mean_payment", "median_payment", "stddev_payment"
+    # Squares are taken of the distances to the mean, which keeps them exact enough for any amount.
+    distance = F.col("payment").cast("double") - F.col("mean_payment")
+    spread = null_safe_join(levels, means, keys).groupBy(*keys, "rows_count", "mean_payment", "_paid").agg(
+        F.sum(distance * distance * F.col("times")).alias("_squares"), (F.min("payment") < F.max("payment")).alias("_varies")
     )
+    stddev = F.when(F.col("_paid") > 1, F.when(F.col("_varies"), F.sqrt(F.col("_squares") / (F.col("_paid") - 1))).otherwise(0.0))
+    median = exact_median(levels, keys, "payment", "median_payment", times="times")
+    return null_safe_join(spread, median, keys).select(*keys, "rows_count", "mean_payment", "median_payment", stddev.alias("stddev_payment"))
 
 
 def markup_column():

@@ -222,6 +222,11 @@ def feature_mart(
     )
 
 
+def labelled_mart(stats: DataFrame) -> DataFrame:
+    """The feature mart without medians, for jobs that need none and can spare their sort."""
+    return feature_mart(stats, peer_moments(stats).withColumn("specialty_median_payment", F.lit(None).cast("double")))
+
+
 def with_specialty_rank(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Add rank_in_specialty: the place of a provider-year by total allowed amount within its
     specialty and year (NULL without a specialty)."""

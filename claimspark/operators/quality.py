@@ -1,15 +1,14 @@
 """Data-quality checks. Each check returns its violating rows; an empty result is a pass.
 
-Row-level checks are single scans; checks over keys are one aggregation. The
-suite report fuses nothing it does not need: each check's failures are counted
-from its own (small) result.
+Row-level checks can also be counted while a table is written, as metrics of that
+write. Checks over keys are one aggregation each.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.config import (
@@ -38,6 +37,17 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.where(F.col("null_rows") > 0).select("column_name", F.col("null_rows").cast("bigint"))
 
 
+def null_metrics(columns: list[str]) -> list[Column]:
+    """What to observe of raw rows for the number of columns that hold NULLs."""
+    return [F.count_if(F.col(name).isNull()).alias(name) for name in columns]
+
+
+def outside_range_metric(col: str, lo: str = PAYMENT_RANGE[0], hi: str = PAYMENT_RANGE[1]) -> Column:
+    """What to observe of staged rows for the number outside [lo, hi]."""
+    value = F.col(col)
+    return F.count_if((value < F.lit(lo).cast("decimal(18,2)")) | (value > F.lit(hi).cast("decimal(18,2)"))).alias("outside")
+
+
 def duplicate_keys(df: DataFrame, keys: list[str], name: str = "occurrences") -> DataFrame:
     """Key values occurring more than once, with their row count (map-side combined)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from claimspark.config import AS_OF, MAX_PAGES, PART_A_RAW_COLUMNS, PART_B_RAW_COLUMNS
 from claimspark.operators import features, runs
 from claimspark.operators.joins import broadcast_if_small
-from claimspark.operators.staging import stage_part_a, stage_part_b
+from claimspark.operators.staging import stage_part_b
 from claimspark.plans.ingest import Pulls, ingest_pulls, source_tag
 from claimspark.plans.pulls import pull_outcomes, pulled_builds
-from claimspark.plans.quality import check_freshness, run_quality_suite
+from claimspark.plans.quality import check_freshness, run_quality_suite, staged_and_counted
 from claimspark.plans.staging import part_b_mapping
 from claimspark.session import checkpoint, read_table, store, table_path
 from claimspark.sources.landing import append_new, replace_years, table_exists
@@ -99,12 +99,13 @@ def landed_year_backfill(spark: SparkSession, root: str, run_dates: tuple[date,
 def raw_append_load(spark: SparkSession, root: str) -> DataFrame:
     """Append each landed extract run to the raw Part B table, keeping repeats across runs.
 
-    Runs already in the table are skipped, so each run is appended once.
+    Runs already in the table are skipped, so each run is appended once. Every run
+    has its own partitions, whose names tell which runs are there.
     """
     landed = read_table(spark, root, "partb_landed")
     path = table_path(spark, f"raw_part_b_appended/{source_tag(root)}")
-    append_new(landed, path, ["batch_id"], partition_by=["year"])
-    return spark.read.parquet(path).select(*landed.columns)
+    append_new(landed, path, ["batch_id"], partition_by=["year", "batch_id"])
+    return spark.read.schema(landed.schema).parquet(path).select(*landed.columns)
 
 
 def extract_revision_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -206,14 +207,14 @@ def claims_daily_refresh(
     if pages is not None:
         tables.publish(pulled_builds(tables, pulls, pull_outcomes(pulls).where("outcome = 'landed'"), landed))
     raw_a, raw_b = (tables.read(dataset, rows.schema) for dataset, rows in landed.items())
-    staged_b = store(stage_part_b(raw_b, part_b_mapping(spark, root), as_of), f"daily/stg_claims_partb/{tag}", partition_by=["claim_year"])
-    staged_a = store(stage_part_a(raw_a, as_of), f"daily/stg_claims_parta/{tag}", partition_by=["claim_year"])
+    names = f"daily/stg_claims_partb/{tag}", f"daily/stg_claims_parta/{tag}"
+    staged_b, _, counted = staged_and_counted(spark, root, raw_b, raw_a, as_of, names)
     stats = store(features.provider_statistics(staged_b), f"daily/provider_stats/{tag}", partition_by=["claim_year"])
     bench = broadcast_if_small(store(features.specialty_benchmarks(stats), f"daily/specialty_benchmarks/{tag}"))
     mart = features.feature_mart(stats, bench, as_of)
     if not must_pass:
         mart = store(mart, f"daily/mart_ml_features/{tag}", partition_by=["claim_year"])
-    report = store(run_quality_suite(spark, root, staged_b, staged_a, as_of, raw_b), f"daily/quality_report/{tag}")
+    report = store(run_quality_suite(spark, root, staged_b, counted, as_of), f"daily/quality_report/{tag}")
     if must_pass:
         failed = report.where(F.col("check_name").isin(*must_pass) & (F.col("status") == "fail"))
         if names := sorted(row.check_name for row in failed.collect()):

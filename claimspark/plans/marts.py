@@ -109,7 +109,7 @@ def rank_in_specialty(spark: SparkSession, root: str) -> DataFrame:
 
 def years_active(spark: SparkSession, root: str) -> DataFrame:
     """Distinct claim years of each NPI so far, per NPI and year."""
-    npi_years = build_provider_stats(spark, root).select("provider_npi", "claim_year").distinct()
+    npi_years = staged_partb(spark, root).select("provider_npi", "claim_year").distinct()
     return npi_years.select(
         "provider_npi",
         "claim_year",

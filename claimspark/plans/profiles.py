@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.operators import profile
-from claimspark.plans.features import build_mart
+from claimspark.operators import features, profile
+from claimspark.plans.features import build_provider_stats
 from claimspark.session import read_table
 
 CORRELATED_FEATURES = [
@@ -29,4 +29,4 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of each pair of numeric feature-mart columns."""
-    return profile.correlations(build_mart(spark, root), CORRELATED_FEATURES)
+    return profile.correlations(features.labelled_mart(build_provider_stats(spark, root)), CORRELATED_FEATURES)

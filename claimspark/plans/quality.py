@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.config import AS_OF
+from claimspark.config import AS_OF, MIN_PART_A_ROWS
 from claimspark.operators import quality
-from claimspark.plans.staging import build_stg_claims_parta, build_stg_claims_partb, current_part_b, staged_partb
+from claimspark.operators.staging import stage_part_a, stage_part_b
+from claimspark.plans.staging import current_part_a, current_part_b, part_b_mapping, spread_current, staged_partb
 from claimspark.session import read_table, store
 
 
@@ -21,7 +22,7 @@ def _required_columns(spark: SparkSession, root: str, dataset: str) -> list[str]
 
 def check_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Fails (one row) when staged Part A holds fewer than 800,000 rows."""
-    return quality.row_count_below(build_stg_claims_parta(spark, root))
+    return quality.row_count_below(stage_part_a(current_part_a(spark, root)))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -47,8 +48,7 @@ def check_valid_npi(spark: SparkSession, root: str) -> DataFrame:
 
 def check_payment_range(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows with a Medicare payment outside [0.01, 50000.00]."""
-    staged = build_stg_claims_partb(spark, root)
-    return quality.outside_range(staged, "avg_medicare_payment").select(
+    return quality.outside_range(staged_partb(spark, root), "avg_medicare_payment").select(
         "provider_npi", "hcpcs_code", "claim_year", "avg_medicare_payment"
     )
 
@@ -59,37 +59,40 @@ def check_freshness(spark: SparkSession, root: str, as_of: datetime = AS_OF) ->
     return quality.freshness(landed, as_of=as_of)
 
 
-def run_quality_suite(
-    spark: SparkSession, root: str, staged_b: DataFrame, staged_a: DataFrame, as_of: datetime = AS_OF, raw_b: DataFrame | None = None
-) -> DataFrame:
-    """Run every check against already built staged tables; one row per check.
+def staged_and_counted(
+    spark: SparkSession, root: str, raw_b: DataFrame, raw_a: DataFrame, as_of: datetime = AS_OF, names: tuple[str, str] = ("stg_claims_partb", "stg_claims_parta")
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Write both staged tables and count the failures of the row-level checks on the way."""
+    required = _required_columns(spark, root, "part_b")
+    raw, paid, rows = Observation(), Observation(), Observation()
+    seen = raw_b.observe(raw, F.count(F.lit(1)).alias("rows"), *quality.null_metrics(required))
+    staged_b = stage_part_b(seen, part_b_mapping(spark, root), as_of).observe(paid, quality.outside_range_metric("avg_medicare_payment"))
+    staged_a = stage_part_a(raw_a, as_of).observe(rows, F.count(F.lit(1)).alias("rows"))
+    staged_b, staged_a = (store(staged, name, partition_by=["claim_year"]) for staged, name in zip((staged_b, staged_a), names))
+    return staged_b, staged_a, {
+        "check_row_count": int(rows.get["rows"] < MIN_PART_A_ROWS),
+        "check_not_null": sum(raw.get[name] > 0 for name in required),
+        "check_payment_range": paid.get["outside"],
+    }
+
 
-    ``raw_b`` are the raw Part B rows behind ``staged_b``, by default those of the newest extracts.
-    """
-    current = raw_b if raw_b is not None else current_part_b(spark, root)
-    results = {
-        "check_row_count": quality.row_count_below(staged_a),
-        "check_not_null": quality.null_counts(current, _required_columns(spark, root, "part_b")),
+def run_quality_suite(spark: SparkSession, root: str, staged_b: DataFrame, counted: dict[str, int], as_of: datetime = AS_OF) -> DataFrame:
+    """One row per check: those in ``counted``, those over the keys and values of staged Part B, and freshness."""
+    found = {
         "check_unique": quality.duplicate_keys(staged_b, ["provider_npi", "hcpcs_code", "claim_year"]),
         "check_accepted_values": quality.accepted_values_report(staged_b),
         "check_valid_npi": quality.invalid_npis(staged_b),
-        "check_payment_range": quality.outside_range(staged_b, "avg_medicare_payment"),
+        "check_freshness": check_freshness(spark, root, as_of).where("status != 'pass'"),
     }
-    counts = [df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures") for name, df in results.items()]
-    fresh = check_freshness(spark, root, as_of).agg(F.count_if(F.col("status") != "pass").alias("failures"))
-    counts.append(fresh.select(F.lit("check_freshness").alias("check_name"), "failures"))
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    return report.select(
-        "check_name",
-        F.col("failures").cast("bigint").alias("failures"),
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
-    )
+    report = spark.createDataFrame(sorted(counted.items()), "check_name string, failures bigint")
+    for name, failures in found.items():
+        report = report.unionByName(failures.agg(F.count(F.lit(1)).alias("failures")).withColumn("check_name", F.lit(name)))
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the data-quality suite after the models; store and return one row per check."""
-    staged_b = build_stg_claims_partb(spark, root)
-    staged_a = build_stg_claims_parta(spark, root)
-    return store(run_quality_suite(spark, root, staged_b, staged_a), "quality_report")
+    raw_b = spread_current(current_part_b(spark, root), spark, root, "partb_landed")
+    raw_a = spread_current(current_part_a(spark, root), spark, root, "parta_landed")
+    staged_b, _, counted = staged_and_counted(spark, root, raw_b, raw_a)
+    return store(run_quality_suite(spark, root, staged_b, counted), "quality_report")

@@ -39,8 +39,7 @@ def _labels(spark: SparkSession, root: str, chosen: DataFrame) -> DataFrame:
     """Mean payment, z-score and outlier label of the feature mart built from the given runs."""
     staged = stage_part_b(runs.rows_of(read_table(spark, root, "partb_landed"), chosen), part_b_mapping(spark, root))
     stats = checkpoint(features.provider_statistics(staged))
-    peers_of = features.peer_moments(stats).withColumn("specialty_median_payment", F.lit(None).cast("double"))
-    return features.feature_mart(stats, peers_of).select(*features.PROVIDER_KEYS, "avg_payment", "payment_z_score", "is_high_cost_outlier")
+    return features.labelled_mart(stats).select(*features.PROVIDER_KEYS, "avg_payment", "payment_z_score", "is_high_cost_outlier")
 
 
 def mart_revision_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     spark = df.sparkSession
     if table_exists(spark, path):
-        have = spark.read.parquet(path).select(*keys).distinct()
+        have = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
         df = df.join(have, keys, "left_anti")
     writer = df.write.mode("append")
     if partition_by:
