@@ -1,9 +1,10 @@
 """Toxicity scores from the most similar labelled documents.
 
-Terms are the first letters of words. Those that labelled toxic and clean
-documents use significantly differently form the vocabulary. Labelled documents
-are indexed by their TF-IDF vectors over it. A document's nearest examples by
-cosine vote on its score, the nearer the more; they are also its evidence.
+Labelled documents are indexed by their TF-IDF vectors. A document's nearest
+examples by cosine vote on its score, the nearer the more; they are also its
+evidence. All words are terms. So are word beginnings that labelled toxic and clean
+documents use significantly differently; these telling terms weigh much more, so
+that the other words decide only between texts that are alike in them.
 
 The index keeps, for each term, the examples that have it and their greatest
 weight per block of examples. These maxima bound the cosine of every block, so
@@ -24,14 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.frames import documents, read_table
+from claimspark.llm.grams import HashedWords
 from claimspark.llm.words import slices, word_index
 
 # Labelled documents that the index is built from, at most. They are the ones
 # with the smallest hashes of their ids.
 MAX_EXAMPLES = 20_000
 
-# Terms with a smaller chi-square statistic could differ by chance among the
-# hundreds of thousands of terms tested; the vocabulary keeps the strongest.
+# Beginnings with a smaller chi-square statistic could differ by chance among the
+# hundreds of thousands tested; the strongest are telling terms.
 MIN_CHI_SQUARE = 40.0
 MAX_TERMS = 4096
 MIN_EXAMPLES = 5
@@ -39,9 +41,24 @@ MIN_EXAMPLES = 5
 # Lengths of the word beginnings that are terms. Shorter words are terms as a whole.
 STEMS = (4, 5, 6)
 
+# Weight of a word as against a telling term of the same frequency.
+WORD_WEIGHT = 0.05
+
+# Share of the examples from which on a word is too common to tell texts apart.
+COMMON_SHARE = 0.01
+
+# Bytes that separate words: white space and ASCII punctuation.
+SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+
 NEIGHBOURS = 15
 BLOCK = 64
 
+# Blocks of examples that are searched before the others are judged by their bounds.
+FIRST_BLOCKS = 4
+
+# Telling terms and their weights, words and their counts.
+VECTOR_KINDS = np.int64, np.float64, np.uint64, np.int64
+
 # Votes of the average example that each score starts from.
 PRIOR_VOTES = 0.5
 
@@ -90,8 +107,8 @@ def vocabulary(examples: DataFrame, total: int, toxic: int) -> dict[str, tuple[i
     return {row.term: (number, math.log((1 + total) / (1 + row.docs)) + 1) for number, row in enumerate(best)}
 
 
-class Vectors:
-    """Unit TF-IDF vectors of texts over a vocabulary."""
+class TellingTerms:
+    """TF-IDF weights of the telling terms in texts."""
 
     def __init__(self, known: dict[str, tuple[int, float]]):
         self.known = known
@@ -99,7 +116,7 @@ class Vectors:
         self.pattern = "|".join(term for term in sorted(known) if not any(term[:size] in known for size in range(1, len(term))))
 
     def of(self, texts: pa.Array) -> Iterator[tuple[list[int], list[float]]]:
-        """Terms and weights of each text; none for a text without known terms."""
+        """Telling terms and their weights, for each text."""
         sizes, numbers, distinct = word_index(texts)
         of_word: dict[int, list[str]] = {}
         telling = np.zeros(max(1, len(distinct)), bool)
@@ -115,69 +132,102 @@ class Vectors:
             counts = Counter(term for number in numbers[places[start:end]].tolist() for term in of_word[number])
             start = end
             weights = {self.known[term][0]: (1 + math.log(count)) * self.known[term][1] for term, count in counts.items()}
-            norm = math.sqrt(sum(weight * weight for weight in weights.values()))
             order = sorted(weights)
-            yield order, [weights[term] / norm for term in order]
+            yield order, [weights[term] for term in order]
+
+
+def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the different words of each text and how often each occurs."""
+    words = HashedWords(texts, SEPARATORS)
+    for hashes in np.split(words.hashes, np.cumsum(words.sizes)[:-1]):
+        yield np.unique(hashes, return_counts=True)
+
+
+def spans(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All places from each start up to its stop, one range after another."""
+    sizes = (stops - starts).astype(np.int64)
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class ExampleIndex:
-    """Inverted index over labelled vectors with the greatest weight per term and block."""
+    """Inverted index over labelled unit vectors with the greatest weight per term and block."""
 
     def __init__(self, size: int, examples: list[tuple[int, int, list[int], list[float]]]):
-        # Examples with the same terms stand together, which keeps the maxima of most blocks low.
-        examples = sorted((example for example in examples if example[2]), key=lambda example: (example[2], example[0]))
+        # Examples with the same first terms stand together, which keeps the maxima of most blocks low.
+        examples = sorted((example for example in examples if len(example[2])), key=lambda example: (list(example[2][:20]), example[0] or 0))
         self.ids = [example[0] for example in examples]
         self.labels = np.array([example[1] for example in examples], float)
-        blocks = -(-len(examples) // BLOCK)
-        term = np.array([number for example in examples for number in example[2]], np.int64)
-        weight = np.array([value for example in examples for value in example[3]], np.float64)
+        self.blocks = -(-len(examples) // BLOCK)
+        term, weight = (np.concatenate([np.zeros(0, kind), *(example[at] for example in examples)]).astype(kind) for at, kind in ((2, np.int64), (3, np.float64)))
         owner = np.repeat(np.arange(len(examples)), [len(example[2]) for example in examples])
         order = np.lexsort((owner, term))
-        self.term, self.weight, self.owner = term[order], weight[order], owner[order]
-        # Where the examples of each term and block begin in these lists.
-        self.begins = np.searchsorted(self.term * (blocks + 1) + self.owner // BLOCK, np.arange(size * (blocks + 1) + 1)).reshape(-1)
-        self.blocks = blocks
-        self.most = np.zeros((size, blocks))
-        np.maximum.at(self.most, (self.term, self.owner // BLOCK), self.weight)
+        term, self.weight, self.owner = term[order], weight[order].astype(np.float32), owner[order].astype(np.int32)
+        # Each cell is the part of a term's list that lies in one block.
+        cell = term * (self.blocks + 1) + self.owner // BLOCK
+        begins = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.cell_begins = np.append(begins, len(term)).astype(np.int32)
+        self.cell_block = self.owner[begins] // BLOCK
+        self.cell_most = np.maximum.reduceat(self.weight, begins) if len(begins) else self.weight
+        self.term_cells = np.searchsorted(term[begins], np.arange(size + 1)).astype(np.int32)
 
     def nearest(self, terms: list[int], weights: list[float], count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The examples of greatest cosine, nearest first, and their cosines; none has cosine 0."""
-        bounds = np.asarray(weights) @ self.most[terms] if terms and self.blocks else np.zeros(0)
+        terms = np.asarray(terms, np.int64)
+        starts, stops = self.term_cells[terms], self.term_cells[terms + 1]
+        cells, weight = spans(starts, stops), np.repeat(np.asarray(weights, float), stops - starts)
+        block = self.cell_block[cells]
+        bounds = np.bincount(block, weight * self.cell_most[cells], self.blocks)
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == count and bounds[block] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                at = term * (self.blocks + 1) + block
-                part = slice(self.begins[at], self.begins[at + 1])
-                scores[self.owner[part] - block * BLOCK] += weight * self.weight[part]
+        # The most promising blocks come first; what they hold rules out most of the others.
+        order = np.argsort(-bounds, kind="stable")
+        for chosen in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            least = cosines[-1] - 1e-6 if len(best) == count else 0
+            wanted = np.zeros(self.blocks, bool)
+            wanted[chosen[(bounds[chosen] > 0) & (bounds[chosen] >= least)]] = True
+            part = wanted[block]
+            begins, ends = self.cell_begins[cells[part]], self.cell_begins[cells[part] + 1]
+            places = spans(begins, ends)
+            scores = np.bincount(self.owner[places], np.repeat(weight[part], ends - begins) * self.weight[places], len(self.ids))
             hits = np.flatnonzero(scores)
-            best, cosines = np.concatenate([best, hits + block * BLOCK]), np.concatenate([cosines, scores[hits]])
-            order = np.lexsort((best, -cosines))[:count]
-            best, cosines = best[order], cosines[order]
+            best, cosines = np.concatenate([best, hits]), np.concatenate([cosines, scores[hits]])
+            top = np.lexsort((best, -cosines))[:count]
+            best, cosines = best[top], cosines[top]
         return best, cosines
 
 
 class ToxicityModel:
-    """Scores texts by the votes of their nearest labelled examples."""
+    """Scores texts by the votes of their nearest labelled examples.
 
-    def __init__(self, known: dict[str, tuple[int, float]], examples: list[tuple[int, int, list[int], list[float]]]):
-        self.vectors = Vectors(known)
-        self.index = ExampleIndex(len(known), examples)
-        labels = [label for _, label, _, _ in examples]
-        silent = [label for _, label, found, _ in examples if not found]
-        self.base = (sum(labels) + 1) / (len(labels) + 2)
-        # Documents without a known term score as the examples without one.
-        self.silent = (sum(silent) + self.base) / (len(silent) + 1)
+    ``examples`` have an id, a label, telling terms and weights, and words and counts.
+    """
+
+    def __init__(self, known: dict[str, tuple[int, float]], examples: list[tuple]):
+        self.telling = TellingTerms(known)
+        words, docs = np.unique(np.concatenate([np.zeros(0, np.uint64), *(example[4] for example in examples)]), return_counts=True)
+        # With few examples, no word is common.
+        rarity = np.log(np.maximum(1, COMMON_SHARE * len(examples)) / docs)
+        rare = (rarity > 0) | (len(examples) * COMMON_SHARE <= 1)
+        self.words, self.rarity = words[rare], (WORD_WEIGHT * np.maximum(rarity[rare], 0.1)).astype(np.float32)
+        self.index = ExampleIndex(len(known) + len(self.words), [(doc_id, label, *self.vector(*rest)) for doc_id, label, *rest in examples])
+        self.base = (sum(example[1] for example in examples) + 1) / (len(examples) + 2)
+
+    def vector(self, terms: list[int], weights: list[float], words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unit vector of a text over the telling terms and the words that examples have."""
+        at = np.searchsorted(self.words, words)
+        held = at < len(self.words)
+        held[held] = self.words[at[held]] == words[held]
+        at = at[held]
+        terms = np.concatenate([np.asarray(terms, np.int64), at + len(self.telling.known)])
+        weights = np.concatenate([np.asarray(weights, float), (1 + np.log(counts[held])) * self.rarity[at]])
+        return terms, weights / max(np.sqrt(weights @ weights), 1e-30)
 
     def score(self, texts: pa.Array) -> Iterator[tuple[float, list[int]]]:
-        """Score from 0 to 1 and ids of the nearest examples, for each text."""
-        for found, weights in self.vectors.of(texts):
-            near, cosines = self.index.nearest(found, weights)
-            if not len(near):
-                yield self.silent, []
-                continue
+        """Score from 0 to 1 and ids of the nearest examples, for each text.
+
+        A text that shares no word with any example has none, and the score of an average example.
+        """
+        for telling, words in zip(self.telling.of(texts), word_counts(texts)):
+            near, cosines = self.index.nearest(*self.vector(*telling, *words))
             votes = 1 / (1.1 - np.minimum(cosines, 1))
             yield float((votes @ self.index.labels[near] + PRIOR_VOTES * self.base) / (votes.sum() + PRIOR_VOTES)), [self.index.ids[i] for i in near]
 
@@ -194,16 +244,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     known = vocabulary(examples, total, toxic) if 0 < toxic < total else {}
-    vectors = Vectors(known)
+    telling = TellingTerms(known)
+    names = ["doc_id", "toxic", "terms", "weights", "words", "counts"]
 
     def vectorized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = list(vectors.of(batch.column("text")))
-            columns = [pa.array([row[0] for row in found], pa.list_(pa.int32())), pa.array([row[1] for row in found], pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *columns], ["doc_id", "toxic", "terms", "weights"])
+            columns = list(zip(*((*found, *words) for found, words in zip(telling.of(batch.column("text")), word_counts(batch.column("text"))))))
+            packed = [pa.array([np.asarray(values, kind).tobytes() for values in column], pa.binary()) for column, kind in zip(columns, VECTOR_KINDS)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *packed], names)
 
-    rows = examples.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(vectorized, "doc_id long, toxic int, terms array<int>, weights array<double>")
-    return ToxicityModel(known, [tuple(row) for row in rows.collect()])
+    rows = examples.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(vectorized, "doc_id long, toxic int, terms binary, weights binary, words binary, counts binary")
+    return ToxicityModel(known, [(*row[:2], *(np.frombuffer(column, kind) for column, kind in zip(row[2:], VECTOR_KINDS))) for row in rows.collect()])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

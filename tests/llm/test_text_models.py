@@ -99,32 +99,44 @@ def test_set_hashes_ignore_order_and_can_be_updated(spark):
     sums = {row.name: row.sums for row in set_hash.fingerprints(frame, ["name"]).collect()}
     assert sums["all"] == sums["mixed"] and sums["none"] == sums["null"] and sums["all"] != sums["other"]
     pairs = spark.createDataFrame([(sums["all"], sums["head"], sums["tail"], sums["other"])], "whole array<long>, head array<long>, tail array<long>, other array<long>")
-    # Each text ends with one empty part, which a sum of two texts has twice.
     row = pairs.select(
         set_hash.combined("whole", "head", -1).alias("less"), set_hash.combined("tail", "head").alias("more"),
         set_hash.likeness("whole", "head").alias("near"), set_hash.likeness("whole", "other").alias("far"), set_hash.likeness("whole", "whole").alias("same"),
     ).first()
-    assert row.less[0] == 15 and row.more[0] == 42
+    assert row.less == sums["tail"] and row.more == sums["all"] and sums["none"] == [0] * len(row.more)
     assert row.same == 1 and row.near > 0.5 > 0.35 > row.far >= 0
 
 
-def test_next_rows_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(set_hash, "BLOCK_ROWS", 7)
-    ids = random.Random(2).sample(range(-300, 900), 150)
-    frame = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
-    order = sorted(ids, reverse=True)
-    expected = dict(zip(order, order[1:] + order[:1]))
-    found = set_hash.with_next(frame, ["doc_id", "text"]).collect()
-    assert {row.doc_id: (row.next_doc_id, row.next_text) for row in found} == {i: (j, f"text {j}") for i, j in expected.items()}
+@pytest.mark.parametrize("block_rows", [7, 2048])
+def test_edits_take_the_start_of_the_next_document(corpus, rows, monkeypatch, block_rows):
+    monkeypatch.setattr(set_hash, "BLOCK_ROWS", block_rows)
+    texts = {row[0]: row[1] or "" for row in rows}
+    order = sorted(texts, reverse=True)
+    following = dict(zip(order, order[1:] + order[:1]))
+    found = {row.doc_id: row for row in set_hash.compared_with_edits(corpus).collect()}
+    assert found.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        cut = len(text) // 2
+        edited = text[: len(text) - cut] + texts[following[doc_id]][:cut]
+        assert (found[doc_id].n_chars, found[doc_id].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (found[doc_id].fingerprint == found[doc_id].edited_fingerprint) == (found[doc_id].near_edited == 1)
+        assert (found[doc_id].near_next == 1) == (found[doc_id].fingerprint == found[following[doc_id]].fingerprint)
+    assert len({row.fingerprint for row in found.values()}) >= len(set(texts.values())) - 5
 
 
 def test_uneven_ids_are_spread_over_blocks(spark, monkeypatch):
     monkeypatch.setattr(set_hash, "BLOCK_ROWS", 7)
     ids = [*range(100), 10**15]
-    frame = spark.createDataFrame([(i,) for i in ids], "doc_id long")
-    assert max(row["count"] for row in set_hash.id_blocks(frame).groupBy("block").count().collect()) <= 7
-    found = {row.doc_id: row.next_doc_id for row in set_hash.with_next(frame, ["doc_id"]).collect()}
-    assert found == dict(zip(ids, ids[-1:] + ids[:-1]))
+    placed = set_hash.in_blocks(frame := spark.createDataFrame([(i,) for i in ids], "doc_id long"), set_hash.block_ends(frame)).collect()
+    assert sorted(row.doc_id for row in placed if not row.sent) == ids
+    counts = Counter(row.block for row in placed if not row.sent)
+    assert max(counts.values()) <= 9 and len(counts) == sum(row.sent for row in placed) == 15
+
+
+def test_edits_of_odd_frames(nothing, nameless):
+    assert set_hash.compared_with_edits(nothing).collect() == []
+    found = set_hash.compared_with_edits(nameless).collect()
+    assert sorted(row.n_chars for row in found) == [0, 0, 23, 23, 23, 23]
 
 
 # Toxicity
@@ -155,6 +167,8 @@ def test_toxic_documents_are_found_in_held_out_rows(spark, small, nothing):
     scored = toxicity.toxicity_scores(docs, model).join(labels, "doc_id").where(toxicity.held_out()).collect()
     right = sum((row.score >= 0.5) == bool(row.toxic) for row in scored)
     assert right >= 0.95 * len(scored) and all(0 <= row.score <= 1 for row in scored)
+    alone = [row for row in toxicity.toxicity_scores(docs, model).join(docs, "doc_id").collect() if not row.evidence]
+    assert len(alone) < 0.02 * docs.count()
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns and 0.8 * docs.count() < kept.count() < docs.count()
     assert toxicity.toxicity_scores(nothing, model).collect() == []
