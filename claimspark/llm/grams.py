@@ -240,12 +240,17 @@ class StoredTable:
         return found
 
 
-def new_table(spark: SparkSession, name: str, splits: int, columns: Iterable[str]) -> StoredTable:
-    """An empty table in a folder of its own below the shared one."""
+def mounted_folder(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared one that tasks open like a local one."""
     address = urlparse(table_path(spark, f"{name}/build={new_build_id()}"))
     if address.scheme not in ("", "file"):
-        raise ValueError(f"workers map {name} into memory: set spark.checkpoint.dir to a folder mounted on every machine")
-    return StoredTable(unquote(address.path), splits, tuple(columns))
+        raise ValueError(f"workers open the files of {name} themselves: set spark.checkpoint.dir to a folder mounted on every machine")
+    return unquote(address.path)
+
+
+def new_table(spark: SparkSession, name: str, splits: int, columns: Iterable[str]) -> StoredTable:
+    """An empty table in a folder of its own below the shared one."""
+    return StoredTable(mounted_folder(spark, name), splits, tuple(columns))
 
 
 def count_sequences(rows: DataFrame, sequences: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], splits: int, by_key: bool = False) -> DataFrame:

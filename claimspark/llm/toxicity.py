@@ -14,9 +14,13 @@ blocks that can't hold a nearest example are skipped and the result stays exact.
 from __future__ import annotations
 
 import math
+import os
+import pickle
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.frames import documents, read_table
-from claimspark.llm.grams import HashedWords
+from claimspark.llm.grams import HashedWords, mounted_folder
 from claimspark.llm.words import slices, word_index
 
 # Labelled documents that the index is built from, at most. They are the ones
@@ -57,7 +61,7 @@ BLOCK = 64
 FIRST_BLOCKS = 4
 
 # Telling terms and their weights, words and their counts.
-VECTOR_KINDS = np.int64, np.float64, np.uint64, np.int64
+VECTOR_KINDS = np.int32, np.float32, np.uint64, np.int32
 
 # Votes of the average example that each score starts from.
 PRIOR_VOTES = 0.5
@@ -158,15 +162,17 @@ class ExampleIndex:
         self.ids = [example[0] for example in examples]
         self.labels = np.array([example[1] for example in examples], float)
         self.blocks = -(-len(examples) // BLOCK)
-        term, weight = (np.concatenate([np.zeros(0, kind), *(example[at] for example in examples)]).astype(kind) for at, kind in ((2, np.int64), (3, np.float64)))
-        owner = np.repeat(np.arange(len(examples)), [len(example[2]) for example in examples])
-        order = np.lexsort((owner, term))
-        term, self.weight, self.owner = term[order], weight[order].astype(np.float32), owner[order].astype(np.int32)
+        term, weight = (np.concatenate([np.zeros(0, kind), *(np.asarray(example[at], kind) for example in examples)]) for at, kind in ((2, np.int32), (3, np.float32)))
+        owner = np.repeat(np.arange(len(examples), dtype=np.int32), [len(example[2]) for example in examples])
+        # Stable, so that the examples of a term stay in order.
+        order = np.argsort(term, kind="stable")
+        term, self.weight, self.owner = term[order], weight[order], owner[order]
+        del weight, owner, order
         # Each cell is the part of a term's list that lies in one block.
-        cell = term * (self.blocks + 1) + self.owner // BLOCK
-        begins = np.flatnonzero(np.diff(cell, prepend=-1))
+        block = self.owner // BLOCK
+        begins = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
         self.cell_begins = np.append(begins, len(term)).astype(np.int32)
-        self.cell_block = self.owner[begins] // BLOCK
+        self.cell_block = block[begins]
         self.cell_most = np.maximum.reduceat(self.weight, begins) if len(begins) else self.weight
         self.term_cells = np.searchsorted(term[begins], np.arange(size + 1)).astype(np.int32)
 
@@ -203,7 +209,10 @@ class ToxicityModel:
 
     def __init__(self, known: dict[str, tuple[int, float]], examples: list[tuple]):
         self.telling = TellingTerms(known)
-        words, docs = np.unique(np.concatenate([np.zeros(0, np.uint64), *(example[4] for example in examples)]), return_counts=True)
+        words = np.concatenate([np.zeros(0, np.uint64), *(example[4] for example in examples)])
+        words.sort()
+        begins = np.flatnonzero(np.diff(words, prepend=~words[:1]))
+        words, docs = words[begins], np.diff(begins, append=len(words))
         # With few examples, no word is common.
         rarity = np.log(np.maximum(1, COMMON_SHARE * len(examples)) / docs)
         rare = (rarity > 0) | (len(examples) * COMMON_SHARE <= 1)
@@ -219,7 +228,7 @@ class ToxicityModel:
         at = at[held]
         terms = np.concatenate([np.asarray(terms, np.int64), at + len(self.telling.known)])
         weights = np.concatenate([np.asarray(weights, float), (1 + np.log(counts[held])) * self.rarity[at]])
-        return terms, weights / max(np.sqrt(weights @ weights), 1e-30)
+        return terms.astype(np.int32), (weights / max(np.sqrt(weights @ weights), 1e-30)).astype(np.float32)
 
     def score(self, texts: pa.Array) -> Iterator[tuple[float, list[int]]]:
         """Score from 0 to 1 and ids of the nearest examples, for each text.
@@ -232,8 +241,15 @@ class ToxicityModel:
             yield float((votes @ self.index.labels[near] + PRIOR_VOTES * self.base) / (votes.sum() + PRIOR_VOTES)), [self.index.ids[i] for i in near]
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents.
+@lru_cache(maxsize=4)
+def stored_model(path: str) -> ToxicityModel:
+    """A model that ``fit`` has stored; a worker reads it once."""
+    with open(path, "rb") as file:
+        return pickle.load(file)
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> str:
+    """Index at most ``max_examples`` labelled documents; returns the file in the shared folder that holds the model.
 
     Labels come from ``labels`` (doc_id, toxic) outside the held-out fifth; rows
     without a doc_id or label are left out, and of repeated ones the highest
@@ -253,28 +269,40 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
             packed = [pa.array([np.asarray(values, kind).tobytes() for values in column], pa.binary()) for column, kind in zip(columns, VECTOR_KINDS)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *packed], names)
 
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors of all examples, whose number is bounded, make one index."""
+        rows = [row for batch in batches for row in zip(*(batch.column(name).to_pylist() for name in names))]
+        model = ToxicityModel(known, [(*row[:2], *(np.frombuffer(column, kind) for column, kind in zip(row[2:], VECTOR_KINDS))) for row in rows])
+        os.makedirs(folder, exist_ok=True)
+        path = f"{folder}/{uuid.uuid4().hex}.model"
+        with open(path, "wb") as file:
+            pickle.dump(model, file)
+        yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
+
+    folder = mounted_folder(docs.sparkSession, "toxicity_models")
     rows = examples.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(vectorized, "doc_id long, toxic int, terms binary, weights binary, words binary, counts binary")
-    return ToxicityModel(known, [(*row[:2], *(np.frombuffer(column, kind) for column, kind in zip(row[2:], VECTOR_KINDS))) for row in rows.collect()])
+    found = rows.repartition(1).mapInArrow(indexed, "path string").collect()
+    return found[0].path
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score, evidence) of every row, from its text alone (NULL: empty)."""
+def toxicity_scores(docs: DataFrame, model: str) -> DataFrame:
+    """(doc_id, score, evidence) of every row by the stored model, from its text alone (NULL: empty)."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = list(model.score(batch.column("text")))
+            found = list(stored_model(model).score(batch.column("text")))
             columns = [pa.array([row[0] for row in found], pa.float64()), pa.array([row[1] for row in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "score", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double, evidence array<long>")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: str, limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, with all their columns."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keep = pa.array([score < limit for score, _ in model.score(batch.column("text"))], pa.bool_())
+            keep = pa.array([score < limit for score, _ in stored_model(model).score(batch.column("text"))], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("row").filter(keep)], ["row"])
 
     return docs.select("text", F.struct("*").alias("row")).mapInArrow(clean, f"row {docs.schema.simpleString()}").select("row.*")
