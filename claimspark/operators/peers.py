@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.functions.ratios import safe_ratio
+from claimspark.session import checkpoint
 
 # Similarities this close to the greatest one tie with it.
 TIE_WITHIN = 1e-9
@@ -173,3 +174,34 @@ def practice_match(profiles: DataFrame, providers: DataFrame) -> DataFrame:
         F.when(F.col("greatest") > 0, F.col("greatest")).alias("closest_similarity"),
         F.coalesce(closest != F.col("specialty"), F.lit(False)).alias("is_mismatch"),
     )
+
+
+def overuse(staged: DataFrame) -> DataFrame:
+    """What each provider's services beyond its peers' rate per patient cost, per specialty and year.
+
+    Peers are the other providers of the specialty that bill the same code in the
+    year. Rows are summed per provider and code first, so a large provider or a
+    common code sends few rows to the join.
+    """
+    keys = ["provider_npi", "provider_specialty", "claim_year"]
+    sums = staged.where((F.col("total_beneficiaries") > 0) & F.col("provider_specialty").isNotNull()).groupBy(*keys, "hcpcs_code").agg(
+        F.sum("total_services").alias("services"),
+        F.sum("total_beneficiaries").alias("patients"),
+        F.sum(F.col("total_services") * F.col("avg_medicare_payment")).cast("decimal(38,2)").alias("payment"),
+    )
+    sums = checkpoint(sums)
+    group = ["provider_specialty", "claim_year", "hcpcs_code"]
+    everyone = sums.groupBy(*group).agg(F.sum("services").alias("_services"), F.sum("patients").alias("_patients"), F.count(F.lit(1)).alias("_providers"))
+    rate = (F.col("_services") - F.col("services")).cast("double") / (F.col("_patients") - F.col("patients"))
+    compared = sums.join(everyone, group).withColumn("expected", F.when(F.col("_providers") > 1, F.col("patients") * rate))
+
+    def where_compared(column, kind: str):
+        return F.coalesce(F.sum(F.when(F.col("expected").isNotNull(), column)), F.lit(0)).cast(kind)
+
+    return compared.groupBy(*keys).agg(
+        where_compared(F.col("services"), "bigint").alias("services"),
+        where_compared(F.col("expected"), "double").alias("expected_services"),
+        where_compared((F.col("services") - F.col("expected")) * F.col("payment").cast("double") / F.col("services"), "double").alias("excess_payment"),
+        where_compared(F.col("payment"), "decimal(38,2)").alias("compared_payment"),
+        F.sum("payment").cast("decimal(38,2)").alias("total_payment"),
+    )

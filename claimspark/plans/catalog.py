@@ -77,6 +77,8 @@ JOBS = {
         reviews.spending_growth_drivers,
         reviews.practice_specialty_match,
         reviews.mart_revision_impact,
+        reviews.overuse_cost,
+        reviews.cost_training_set,
         run_dates.run_date_backfill,
         run_dates.daily_pull_mart,
         models.cost_prediction_model,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.operators import features, peers, runs
+from claimspark.operators import features, peers, runs, training
 from claimspark.operators.staging import stage_part_b
 from claimspark.plans.staging import build_stg_claims_parta, part_b_mapping, provider_reference, staged_partb
 from claimspark.session import checkpoint, read_table, store
@@ -59,3 +59,13 @@ def mart_revision_impact(spark: SparkSession, root: str) -> DataFrame:
     was, now = F.col("old_outlier"), F.col("new_outlier")
     change = F.when(was.isNull(), "added").when(now.isNull(), "removed").when(~was & now, "flagged").when(was & ~now, "cleared").otherwise("same")
     return found.withColumn("change", change)
+
+
+def overuse_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of each provider's extra services per patient against peers, to rank reviews for over-billing."""
+    return peers.overuse(staged_partb(spark, root))
+
+
+def cost_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Examples for predicting payments from the year before, split by time; stored as a table."""
+    return store(training.cost_examples(staged_partb(spark, root)), "cost_training_set", partition_by=["claim_year"])
