@@ -72,6 +72,7 @@ JOBS = {
         landed.stream_batch_validation,
         profiles.table_profile,
         profiles.feature_correlation,
+        profiles.feature_drift,
         reviews.provider_specialty_history,
         reviews.mart_hospital_benchmarks,
         reviews.spending_growth_drivers,
@@ -79,6 +80,7 @@ JOBS = {
         reviews.mart_revision_impact,
         reviews.overuse_cost,
         reviews.cost_training_set,
+        reviews.npi_repair,
         run_dates.run_date_backfill,
         run_dates.daily_pull_mart,
         models.cost_prediction_model,

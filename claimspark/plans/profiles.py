@@ -1,4 +1,4 @@
-"""Profiling jobs: raw table profile and feature correlations."""
+"""Profiling jobs: raw table profile, feature correlations and drift."""
 
 from __future__ import annotations
 
@@ -30,3 +30,8 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of each pair of numeric feature-mart columns."""
     return profile.correlations(features.labelled_mart(build_provider_stats(spark, root)), CORRELATED_FEATURES)
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's distribution moved per claim year, to tell when models need retraining."""
+    return profile.drift(features.labelled_mart(build_provider_stats(spark, root)), CORRELATED_FEATURES)

@@ -1,11 +1,11 @@
-"""Review jobs: peer groups, hospital payments, spending growth and the effect of re-extracts."""
+"""Review jobs: peer groups, hospital payments, spending growth, mistyped providers and the effect of re-extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.operators import features, peers, runs, training
+from claimspark.operators import features, peers, repair, runs, training
 from claimspark.operators.staging import stage_part_b
 from claimspark.plans.staging import build_stg_claims_parta, part_b_mapping, provider_reference, staged_partb
 from claimspark.session import checkpoint, read_table, store
@@ -69,3 +69,15 @@ def overuse_cost(spark: SparkSession, root: str) -> DataFrame:
 def cost_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Examples for predicting payments from the year before, split by time; stored as a table."""
     return store(training.cost_examples(staged_partb(spark, root)), "cost_training_set", partition_by=["claim_year"])
+
+
+def npi_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid NPIs and the provider each most likely means.
+
+    The staged claims with repaired NPIs are stored as ``stg_claims_partb_repaired``,
+    in the columns of ``stg_claims_partb``.
+    """
+    staged = staged_partb(spark, root)
+    repairs = store(repair.npi_repairs(staged), "npi_repair")
+    store(repair.with_repaired_npis(staged, repairs), "stg_claims_partb_repaired", partition_by=["claim_year"])
+    return repairs
