@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimspark.llm.frames import documents
-from claimspark.llm.words import WordSpans, mix, slices
+from claimspark.llm.words import WordSpans, mix, parts, slices
 
 WINDOW_WORDS = 20
 
@@ -140,6 +140,27 @@ def repeated_ranges(texts: DataFrame, length: int, window: int) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
 
 
+def without_ranges(text: bytes, ranges: list[int] | None) -> tuple[bytes, int, int]:
+    """The words outside the ranges, joined by single spaces, and the numbers of all words and of those removed."""
+    places = np.array(ranges or [], np.int64)
+    starts, ends = places >> 32, places & 0xFFFFFFFF
+    change = np.zeros(int(ends.max(initial=0)) + 1, np.int32)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    covered = np.cumsum(change) > 0
+    left, total, removed = [], 0, 0
+    for part in parts(text):
+        words = part.split()
+        gone = covered[total : total + len(words)]
+        total += len(words)
+        if gone.any():
+            removed += int(gone.sum())
+            words = [words[at] for at in np.flatnonzero(~gone)] + words[len(gone) :]
+        if words:
+            left.append(b" ".join(words))
+    return b" ".join(left), total, removed
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first: int = FIRST_WORDS) -> DataFrame:
     """(doc_id, kept, n_words, n_removed): the words of each text that are left, joined by single spaces.
 
@@ -157,18 +178,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first: int = FI
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            kept, total, removed = [], [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
-                words = (text or "").encode("utf-8", "surrogatepass").split()
-                total.append(len(words))
-                if found:
-                    change = np.zeros(len(words) + 1, np.int32)
-                    places = np.array(found, np.int64)
-                    np.add.at(change, np.minimum(places >> 32, len(words)), 1)
-                    np.add.at(change, np.minimum(places & 0xFFFFFFFF, len(words)), -1)
-                    words = [words[at] for at in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-                removed.append(total[-1] - len(words))
-                kept.append(b" ".join(words))
+            results = [without_ranges((text or "").encode("utf-8", "surrogatepass"), found) for text, found in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist())]
+            kept, total, removed = zip(*results)
             columns = [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_words", "n_removed"])
 

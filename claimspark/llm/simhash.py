@@ -3,7 +3,7 @@
 A document's 64-bit fingerprint has a bit set where over half of its shingle
 hashes do. Fingerprints at most ``radius`` bits apart are linked. Cut into
 radius + 1 blocks of bits, two such fingerprints agree in one whole block, so
-only those with an equal block are compared, 64 at a time: bit i of 64
+only those with an equal block are compared (in a large corpus, with two), 64 at a time: bit i of 64
 fingerprints lies in one machine word (a bit plane), and carry-save counters add
 up 64 distances with a few bitwise operations per plane. A word whose distances
 all exceed the radius is abandoned.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from claimspark.llm.components import components
 from claimspark.llm.frames import broadcast_if_small, checkpoint, documents, row_key
-from claimspark.llm.words import slices
+from claimspark.llm.words import parts, slices
 
 # Words per shingle and greatest distance in bits of linked fingerprints.
 SHINGLE_WORDS = 4
@@ -41,21 +41,31 @@ FULL = np.uint64(2**64 - 1)
 
 
 def fingerprint(text: str, width: int = SHINGLE_WORDS) -> int:
-    """SimHash of the word shingles of a text as a signed 64-bit number."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    joined = b" ".join(words)
-    if not words:
-        return 0
-    starts, ends, at = [], [], 0
-    for word in words:
-        starts.append(at)
-        at += len(word) + 1
-        ends.append(at - 1)
+    """SimHash of the word shingles of a text as a signed 64-bit number.
+
+    A long text is hashed in parts; the last words of one begin the next.
+    """
     digest = xxhash.xxh64_digest
-    hashes = b"".join([digest(joined[a:b], HASH_SEED) for a, b in zip(starts, ends[width - 1 :] or ends[-1:])])
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1)
-    major = np.packbits(bits.sum(axis=0, dtype=np.int32) * 2 > len(bits))
-    return int(major.view(">i8")[0])
+    held: list[bytes] = []
+    ones, count = np.zeros(64, np.int64), 0
+    for part in parts(text.encode("utf-8", "surrogatepass").lower()):
+        words = held + part.split()
+        held = words[max(0, len(words) - width + 1) :]
+        if len(words) < width:
+            continue
+        joined = b" ".join(words)
+        starts, ends, at = [], [], 0
+        for word in words:
+            starts.append(at)
+            at += len(word) + 1
+            ends.append(at - 1)
+        hashes = b"".join([digest(joined[a:b], HASH_SEED) for a, b in zip(starts, ends[width - 1 :])])
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1)
+        ones += bits.sum(axis=0, dtype=np.int32)
+        count += len(bits)
+    if not count:
+        return int.from_bytes(digest(b" ".join(held), HASH_SEED), "big", signed=True) if held else 0
+    return int(np.packbits(ones * 2 > count).view(">i8")[0])
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -160,28 +170,60 @@ def group_cells(cell: np.ndarray, prints: np.ndarray, radius: int) -> np.ndarray
     return root
 
 
+def pieces(value, bits: int, count: int):
+    """The lowest ``bits`` bits of a column cut into ``count`` blocks: their numbers and values."""
+    edges = [bits * i // count for i in range(count + 1)]
+    return F.inline(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(value, low).bitwiseAND((1 << min(63, high - low)) - 1).alias("bits"))
+                for i, (low, high) in enumerate(zip(edges, edges[1:]))
+            ]
+        )
+    )
+
+
+def crowded(rows: DataFrame) -> DataFrame:
+    """(cell, count) of the cells with more fingerprints than one task should compare."""
+    return checkpoint(rows.groupBy("cell").count().where(F.col("count") > CELL_ROWS))
+
+
 def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (a, b), a > b, that connect all fingerprints at most ``radius`` bits apart.
 
-    ``prints`` holds distinct fingerprints. Within a cell, linked fingerprints
-    are tied to one of them, which keeps them connected without a row per pair.
-    A block value with many fingerprints is cut into parts, and each two parts
-    meet in a cell of their own, so that no task holds more than two.
+    ``prints`` holds distinct fingerprints. Those that agree in a block share a
+    cell. Where a cell is crowded, its fingerprints must also agree in one of
+    radius + 1 blocks of their other bits, so that each meets about as many
+    others in a large corpus as in a small one.
+
+    Within a cell, linked fingerprints are tied to one of them, which keeps them
+    connected without a row per pair. A cell that stays crowded, since very many
+    texts are alike, is cut into parts, and each two parts meet in a cell of
+    their own, so that no task holds more than two.
     """
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    pieces = [
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << min(63, high - low)) - 1).alias("bits"))
-        for i, (low, high) in enumerate(zip(edges, edges[1:]))
-    ]
-    rows = prints.select("fingerprint", F.inline(F.array(*pieces)))
-    large = checkpoint(rows.groupBy("block", "bits").count().where(F.col("count") > CELL_ROWS))
-    parts = F.coalesce(F.ceil(F.col("count") / CELL_ROWS), F.lit(1)).cast("int")
+    count = radius + 1
+    rows = prints.select("fingerprint", pieces(F.col("fingerprint"), 64, count)).select("fingerprint", "block", F.xxhash64("block", "bits").alias("cell"))
+    full = broadcast_if_small(crowded(rows).select("cell"))
+    # Turned to the right until the shared block is on top, a fingerprint has its other bits below.
+    turn = F.element_at(F.array(*[F.lit(64 * (i + 1) // count) for i in range(count)]), F.col("block") + 1)
+    turned = F.call_function("shiftrightunsigned", "fingerprint", turn).bitwiseOR(F.call_function("shiftleft", "fingerprint", 64 - turn))
+    again = (
+        rows.join(full, "cell", "left_semi")
+        .select("fingerprint", "cell", turned.alias("turned"))
+        .select("fingerprint", "cell", pieces(F.col("turned"), 64 - 64 // count, count))
+        .select("fingerprint", F.xxhash64("cell", "block", "bits").alias("cell"))
+    )
+    large = broadcast_if_small(crowded(again))
+    shares = F.coalesce(F.ceil(F.col("count") / CELL_ROWS), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), "parts")
     cells = (
-        rows.join(broadcast_if_small(large), ["block", "bits"], "left")
-        .select("fingerprint", "block", "bits", parts.alias("parts"))
-        .select("fingerprint", "block", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select(F.xxhash64("block", "bits", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "fingerprint")
+        rows.join(full, "cell", "left_anti")
+        .select("fingerprint", "cell")
+        .union(again)
+        .join(large, "cell", "left")
+        .select("fingerprint", "cell", shares.alias("parts"))
+        .select("fingerprint", "cell", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "fingerprint")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

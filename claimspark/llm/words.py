@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,21 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
                 yield batch.slice(start, stop - start)
 
 
+# Bytes of one text handled at once where a text can be taken in parts.
+PART_BYTES = 1 << 20
+
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def parts(text: bytes, limit: int | None = None) -> Iterator[bytes]:
+    """Cut a text at white space into parts of about ``limit`` bytes; a longer word stays whole."""
+    limit, at = limit or PART_BYTES, 0
+    while len(text) - at > limit and (space := SPACE.search(text, at + limit)):
+        yield text[at : space.start()]
+        at = space.end()
+    yield text[at:] if at else text
+
+
 def word_index(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words of each text as numbers into the list of distinct words.
 
@@ -89,7 +105,16 @@ class WordSpans:
             return np.zeros(0, np.uint64)
         lengths = self.last - self.first
         upto = np.cumsum(lengths)
-        place = np.arange(upto[-1]) - np.repeat(upto - lengths, lengths)
-        value = _BYTE[self.data[np.repeat(self.first, lengths) + place]]
-        value = value * _PLACE[place & 4095] + (place >> 12).astype(np.uint64)
-        return mix(np.add.reduceat(mix(value), upto - lengths) + lengths.astype(np.uint64))
+        total = lengths.astype(np.uint64)
+        # A word's hash is a sum over its bytes, so it may be added up in parts.
+        for at in range(0, int(upto[-1]), PART_BYTES):
+            stop = min(at + PART_BYTES, int(upto[-1]))
+            one, other = np.searchsorted(upto, [at, stop - 1], "right")
+            begins = np.maximum(upto[one : other + 1] - lengths[one : other + 1], at)
+            inside = np.minimum(upto[one : other + 1], stop) - begins
+            word = np.repeat(np.arange(one, other + 1), inside)
+            place = np.arange(at, stop) - (upto - lengths)[word]
+            value = _BYTE[self.data[self.first[word] + place]]
+            value = value * _PLACE[place & 4095] + (place >> 12).astype(np.uint64)
+            total[one : other + 1] += np.add.reduceat(mix(value), begins - at)
+        return mix(total)
