@@ -128,12 +128,14 @@ def repeated_ranges(texts: DataFrame, length: int, window: int) -> DataFrame:
             places = low << 32 | place
             places[first] = (spread | np.uint64(1 << 63)).view(np.int64)
             high[first] = place[first] << 32 | place[last] + window
-            columns = [pa.array(high[rows]), pa.array(ids[owner[rows]]), pa.array(places[rows])]
-            yield pa.RecordBatch.from_arrays(columns, ["high", "doc_id", "place"])
+            columns = [pa.array(high[rows]), pa.array(places[rows]), pa.array(ids[owner[rows]])]
+            yield pa.RecordBatch.from_arrays(columns, ["high", "place", "doc_id"])
 
     # The upper half of a window's place is the rest of its hash, the lower half its first word.
-    rows = texts.mapInArrow(windows, "high long, doc_id long, place long")
-    same = Window.partitionBy("high", F.shiftright("place", 32))
+    # Dealt out by that half before the window takes it as a column, rows are shuffled without it.
+    rest = F.shiftright("place", 32)
+    rows = texts.mapInArrow(windows, "high long, place long, doc_id long").repartition("high", rest)
+    same = Window.partitionBy("high", rest)
     found = rows.withColumn("rank", F.rank().over(same.orderBy("doc_id", "place"))).where("place < 0 OR rank > 1")
     start = F.col("place").bitwiseAND(2**32 - 1)
     found = found.select("doc_id", F.when(F.col("place") < 0, F.col("high")).otherwise(F.shiftleft(start, 32) + start + window).alias("range"))
