@@ -14,7 +14,7 @@ used on next year's data.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -29,7 +29,7 @@ from claimspark.operators import claims, features
 from claimspark.operators.joins import broadcast_if_small, skew_split_join
 from claimspark.plans.features import build_mart
 from claimspark.plans.staging import build_stg_claims_partb
-from claimspark.session import checkpoint, store
+from claimspark.session import checkpoint, new_build_id, store, table_path
 
 COST_FEATURES = [
     "log_procedure_payment",
@@ -197,6 +197,17 @@ def anomaly_training_rows(mart: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def stored_model(spark: SparkSession, model: PipelineModel, name: str) -> PipelineModel:
+    """Write a fitted model as a new build of ``name`` and return the stored copy.
+
+    A fitted classifier keeps a summary of its training that refers to the session,
+    which tasks can't always receive. The stored copy has none.
+    """
+    path = f"{table_path(spark, name)}/build={new_build_id()}"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def utilization_anomaly(rows: DataFrame):
     """Fit a logistic model of the outlier label on earlier years; return (scored rows, held-out AUC)."""
     rows, _ = _split(rows)
@@ -207,8 +218,8 @@ def utilization_anomaly(rows: DataFrame):
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
         ]
     )
-    model = pipeline.fit(rows.where(F.col("split") == "train"))
-    scored = model.transform(rows)
+    fitted = pipeline.fit(rows.where(F.col("split") == "train"))
+    scored = stored_model(rows.sparkSession, fitted, "utilization_anomaly_model").transform(rows)
     test = scored.where(F.col("split") == "test")
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(test)
     out = scored.select(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimspark.plans.features import build_mart
-from claimspark.plans.models import anomaly_training_rows, cost_prediction, cost_training_rows, utilization_anomaly
+from claimspark.plans.models import ANOMALY_FEATURES, anomaly_training_rows, cost_prediction, cost_training_rows, utilization_anomaly
 from claimspark.plans.staging import build_stg_claims_partb
 
 
@@ -27,3 +28,18 @@ def test_anomaly_model_ranks_outliers_first(spark, large):
     assert auc > 0.7
     probs = scored.select(F.min("outlier_probability"), F.max("outlier_probability")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
+
+
+def test_anomaly_model_scores_after_observed_queries(spark):
+    """A session that has observed a query can no longer be sent to tasks."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count()
+    assert seen.get == {"n": 3}
+    outlier = (F.col("id") % 2).cast("double")
+    features = [(outlier + F.rand(i)).alias(name) for i, name in enumerate(ANOMALY_FEATURES)]
+    keys = [F.lit("x").alias(name) for name in ("provider_name", "provider_specialty", "provider_state")]
+    year = (F.lit(2015) + F.col("id") % 3).cast("int").alias("claim_year")
+    rows = spark.range(60).select(F.col("id").cast("string").alias("provider_npi"), *keys, year, outlier.alias("label"), *features)
+    scored, auc = utilization_anomaly(rows)
+    assert auc > 0.9
+    assert scored.count() == 60
