@@ -21,7 +21,7 @@ from claimspark.plans.ingest import Pulls, ingest_pulls, source_tag
 from claimspark.plans.pulls import pull_outcomes, pulled_builds
 from claimspark.plans.quality import check_freshness, run_quality_suite, staged_and_counted
 from claimspark.plans.staging import part_b_mapping
-from claimspark.session import checkpoint, read_table, store, table_path
+from claimspark.session import checkpoint, read_table, store, table_path, write_partitioned
 from claimspark.sources.landing import append_new, replace_years, table_exists
 from claimspark.sources.year_tables import YearBuild, YearTables
 
@@ -171,7 +171,7 @@ def mart_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     bench = broadcast_if_small(store(features.specialty_benchmarks(stats), f"specialty_benchmarks_refresh/{source_tag(root)}"))
     mart = features.feature_mart(stats, bench)
     if needed is None:
-        mart.write.mode("overwrite").partitionBy("claim_year").parquet(mart_path)
+        write_partitioned(mart, mart_path, ["claim_year"], "overwrite")
     elif affected:
         replace_years(mart.where(F.col("claim_year").isin(affected)), mart_path, "claim_year")
     stored = spark.read.parquet(mart_path).select(*features.MART_COLUMNS)

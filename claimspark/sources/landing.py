@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
+from claimspark.session import write_partitioned
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table can be read at ``path`` (local, HDFS or an object store)."""
@@ -27,16 +29,11 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     if table_exists(spark, path):
         have = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
         df = df.join(have, keys, "left_anti")
-    writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        write_partitioned(df, path, partition_by, "append")
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def replace_years(df: DataFrame, path: str, year_col: str = "year") -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(year_col)
-        .parquet(path)
-    )
+    write_partitioned(df, path, [year_col], "overwrite", partitionOverwriteMode="dynamic")

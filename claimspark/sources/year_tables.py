@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimspark.session import new_build_id
+from claimspark.session import new_build_id, write_partitioned
 from claimspark.sources.landing import table_exists
 
 MANIFEST_SCHEMA = "dataset string, year int, batch_id string, as_of timestamp, rows bigint, folder string"
@@ -57,7 +57,7 @@ class YearTables:
     def stage(self, dataset: str, rows: DataFrame, year_column: str = "year") -> tuple[str, dict[int, int]]:
         """Write rows by claim year without publishing them; returns their folder and the rows of each year."""
         folder = f"{self.path}/rows/{dataset}/build={new_build_id()}"
-        rows.write.partitionBy(year_column).parquet(folder)
+        write_partitioned(rows, folder, [year_column])
         stored = self.spark.read.schema(rows.schema).parquet(folder).groupBy(year_column).count()
         return folder, {year: count for year, count in stored.collect()}
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimspark.session import new_build_id
+from claimspark.session import new_build_id, write_partitioned
 from claimspark.sources.landing import table_exists
 
 # Folders of one size that are merged.
@@ -53,7 +53,7 @@ class EpochTable:
     def _add(self, rows: DataFrame, first: int, last: int) -> None:
         # Build ids grow with time, so the greatest folder of a range is its newest.
         folder = f"{self.path}/rows/build={new_build_id()}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        write_partitioned(rows, folder, list(self.partition_by))
         self.spark.createDataFrame([(first, last, folder)], "first bigint, last bigint, folder string").coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
 
     def add(self, rows: DataFrame, epoch: int) -> None:
