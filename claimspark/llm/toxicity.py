@@ -20,7 +20,6 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -241,9 +240,11 @@ class ToxicityModel:
             yield float((votes @ self.index.labels[near] + PRIOR_VOTES * self.base) / (votes.sum() + PRIOR_VOTES)), [self.index.ids[i] for i in near]
 
 
-@lru_cache(maxsize=4)
 def stored_model(path: str) -> ToxicityModel:
-    """A model that ``fit`` has stored; a worker reads it once."""
+    """A model that ``fit`` has stored.
+
+    Each task reads it anew, since workers that kept it would have less memory for later stages.
+    """
     with open(path, "rb") as file:
         return pickle.load(file)
 
@@ -289,8 +290,9 @@ def toxicity_scores(docs: DataFrame, model: str) -> DataFrame:
     """(doc_id, score, evidence) of every row by the stored model, from its text alone (NULL: empty)."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = stored_model(model)
         for batch in slices(batches):
-            found = list(stored_model(model).score(batch.column("text")))
+            found = list(scorer.score(batch.column("text")))
             columns = [pa.array([row[0] for row in found], pa.float64()), pa.array([row[1] for row in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "score", "evidence"])
 
@@ -301,8 +303,9 @@ def drop_toxic(docs: DataFrame, model: str, limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, with all their columns."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = stored_model(model)
         for batch in slices(batches):
-            keep = pa.array([score < limit for score, _ in stored_model(model).score(batch.column("text"))], pa.bool_())
+            keep = pa.array([score < limit for score, _ in scorer.score(batch.column("text"))], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("row").filter(keep)], ["row"])
 
     return docs.select("text", F.struct("*").alias("row")).mapInArrow(clean, f"row {docs.schema.simpleString()}").select("row.*")

@@ -177,3 +177,19 @@ def test_toxic_documents_are_found_in_held_out_rows(spark, small, nothing):
 def test_scores_without_labels(nameless, spark):
     model = toxicity.fit(nameless, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {row.score for row in toxicity.toxicity_scores(nameless, model).collect()} == {0.5}
+
+
+def test_workers_keep_no_model_after_scoring(spark, corpus):
+    labels = corpus.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    toxicity.drop_toxic(corpus, toxicity.fit(corpus, labels)).count()
+
+    def models(batches):
+        import gc
+
+        import pyarrow as pa
+
+        list(batches)
+        gc.collect()
+        yield pa.RecordBatch.from_pydict({"n": [sum(type(held).__name__ == "ToxicityModel" for held in gc.get_objects())]})
+
+    assert {row.n for row in spark.range(0, 64, numPartitions=8).mapInArrow(models, "n long").collect()} == {0}
